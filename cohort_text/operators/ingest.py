@@ -125,3 +125,53 @@ def line_kind_counts(lines: DataFrame) -> DataFrame:
 def record_count(lines: DataFrame) -> DataFrame:
     """Number of raw lines, broken and repeated ones included."""
     return lines.agg(F.count(F.lit(1)).alias("n_lines"))
+
+
+# Weekday and month names of the feed's creation stamps, e.g. 'Mon Feb 01 07:12:45 +0000 2016'.
+_CREATED_AT_FORM = (r"^(?i:Mon|Tue|Wed|Thu|Fri|Sat|Sun) "
+                    r"(?i:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) "
+                    r"[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4} [0-9]{4}$")
+
+
+def parse_created_at(stamp: Column) -> Column:
+    """Instant of a 'Mon Feb 01 07:12:45 +0000 2016' stamp with its offset applied;
+    NULL when the stamp is missing or not in that form."""
+    rest = F.substring(stamp, 5, 1 << 20)
+    parsed = F.try_to_timestamp(rest, F.lit("MMM dd HH:mm:ss Z yyyy"))
+    return F.when(stamp.rlike(_CREATED_AT_FORM), parsed)
+
+
+def post_details(classified: DataFrame) -> DataFrame:
+    """Posts of a classified line table with their typed details.
+
+    Adds ``created_at`` (TIMESTAMP), ``user_lang``, ``screen_name``, ``name`` (strings or
+    NULL), ``is_retweet`` (``retweeted_status`` is an object) and ``original_id`` (the
+    retweeted post's ``id_str`` when a string).
+    """
+    doc, lenient = F.col("doc"), F.col("lenient")
+    posts = classified.filter("is_post")
+    return posts.select(
+        "*",
+        parse_created_at(_text_field(doc, lenient, "$.created_at")).alias("created_at"),
+        _text_field(doc, lenient, "$.user.lang").alias("user_lang"),
+        _text_field(doc, lenient, "$.user.screen_name").alias("screen_name"),
+        _text_field(doc, lenient, "$.user.name").alias("name"),
+        F.coalesce(J.is_object(doc, "$.retweeted_status"), F.lit(False)).alias("is_retweet"),
+        _text_field(doc, lenient, "$.retweeted_status.id_str").alias("original_id"),
+    )
+
+
+def limit_notices(classified: DataFrame) -> DataFrame:
+    """Valid lines whose object holds a ``limit`` object, with ``track`` when an integer."""
+    doc = F.col("doc")
+    notices = classified.filter(F.col("valid") & F.coalesce(J.is_object(doc), F.lit(False))
+                                & F.coalesce(J.is_object(doc, "$.limit"), F.lit(False)))
+    return notices.select("*", J.integer_at(doc, "$.limit.track").alias("track"))
+
+
+def deleted_post_ids(classified: DataFrame) -> DataFrame:
+    """Distinct post ids named by delete notices (``delete.status.id_str`` strings)."""
+    doc, lenient = F.col("doc"), F.col("lenient")
+    ids = _text_field(doc, lenient, "$.delete.status.id_str")
+    return (classified.filter(F.col("valid") & F.coalesce(J.is_object(doc), F.lit(False)))
+            .select(ids.alias("post_id")).filter(F.col("post_id").isNotNull()).distinct())

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohort_text.operators.groups import DEFAULT_GROUP
+from cohort_text.operators.joins import broadcast_if_bounded, fits_broadcast
 
 # Score reported for a keyword set that no ranked token matches.
 NO_MATCH_SCORE = -100.0
@@ -52,17 +53,21 @@ def keyword_matches(ranking: DataFrame, keywords: DataFrame, exact: bool = False
     """Pairs of (label, keyword) and ranked rows of groups other than the default whose
     token contains the keyword (or equals it when ``exact``).
 
-    The ranking holds at most k rows per group and the keyword table is a short list,
-    so the containment test is a nested-loop join over two small inputs; the keyword
-    side is hinted for broadcast.  Exact matching is an ordinary equi-join.
+    The ranking holds at most k rows per group, so the containment test is a
+    broadcast nested-loop join: the keyword list is broadcast when its size is checked
+    to be small, otherwise the ranking is.  Exact matching is an ordinary equi-join.
     """
     ranked = ranking.filter(F.col("group_id") != default_group)
-    kw = F.broadcast(distinct_keywords(keywords))
+    kw = distinct_keywords(keywords)
     if exact:
-        cond = F.col("token") == F.col("keyword")
+        joined = ranked.join(broadcast_if_bounded(kw), F.col("token") == F.col("keyword"))
     else:
         cond = F.col("token").contains(F.col("keyword"))
-    return ranked.join(kw, cond).select("label", "keyword", "group_id", "token", "score")
+        if fits_broadcast(kw):
+            joined = ranked.join(F.broadcast(kw), cond)
+        else:
+            joined = kw.join(F.broadcast(ranked), cond)
+    return joined.select("label", "keyword", "group_id", "token", "score")
 
 
 def attribution(matches: DataFrame, keywords: DataFrame,
@@ -82,6 +87,6 @@ def attribution(matches: DataFrame, keywords: DataFrame,
 def keyword_reach_per_group(mentions: DataFrame, keywords: DataFrame) -> DataFrame:
     """Per (label, group): distinct users who used one of the label's keywords exactly."""
     kw = distinct_keywords(keywords).withColumnRenamed("keyword", "token")
-    hits = mentions.join(F.broadcast(kw), "token")
+    hits = mentions.join(broadcast_if_bounded(kw), "token")
     return hits.groupBy("label", "group_id").agg(
         F.count_distinct("user_id").alias("n_users"))
