@@ -52,16 +52,16 @@ def assign_groups(df: DataFrame, memberships: DataFrame,
     """
     m = memberships.select("user_id", F.col("group_id").alias("_group"))
     return (df.join(m, "user_id", "left")
-            .withColumn("group_id", F.coalesce(F.col("_group"), F.lit(default_group)))
-            .drop("_group"))
+            .select(*df.columns,
+                    F.coalesce(F.col("_group"), F.lit(default_group)).alias("group_id")))
 
 
 def split_by_membership(posts: DataFrame, memberships: DataFrame) -> DataFrame:
     """Posts flagged ``assigned`` when the author has a (non-conflicting) group."""
     m = memberships.select("user_id", F.lit(True).alias("_member"))
     return (posts.join(m, "user_id", "left")
-            .withColumn("assigned", F.coalesce(F.col("_member"), F.lit(False)))
-            .drop("_member"))
+            .select(*posts.columns,
+                    F.coalesce(F.col("_member"), F.lit(False)).alias("assigned")))
 
 
 def unique_users(posts: DataFrame) -> DataFrame:
@@ -69,9 +69,16 @@ def unique_users(posts: DataFrame) -> DataFrame:
     return posts.agg(F.count_distinct("user_id").alias("n_users"))
 
 
-def posts_per_group(grouped_posts: DataFrame) -> DataFrame:
-    """Post lines per group, ascending by group; empty groups give no row."""
-    return (grouped_posts.groupBy("group_id").agg(F.count(F.lit(1)).alias("n_posts"))
+def posts_per_group(posts: DataFrame, memberships: DataFrame,
+                    default_group: int = DEFAULT_GROUP) -> DataFrame:
+    """Post lines per group, ascending by group; empty groups give no row.
+
+    Posts are counted per author first (partial aggregation absorbs a prolific author
+    map-side), so only one row per author meets the membership join.
+    """
+    per_author = posts.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
+    grouped = assign_groups(per_author, memberships, default_group)
+    return (grouped.groupBy("group_id").agg(F.sum("_n").cast("bigint").alias("n_posts"))
             .orderBy("group_id"))
 
 
@@ -90,12 +97,17 @@ def membership_coverage(memberships: DataFrame, posts: DataFrame) -> DataFrame:
     )
 
 
-def top_posters(grouped_posts: DataFrame, k: int = 20) -> DataFrame:
-    """The k authors with the most post lines, ties by user_id, with rank 1..k."""
+def top_posters(posts: DataFrame, memberships: DataFrame, k: int = 20,
+                default_group: int = DEFAULT_GROUP) -> DataFrame:
+    """The k authors with the most post lines, ties by user_id, with rank 1..k.
+
+    Counting is a partial + final aggregate per author; the top k is taken with a
+    bounded sort (TakeOrderedAndProject) and only those k rows are joined to groups.
+    """
     from pyspark.sql import Window
-    per_user = grouped_posts.groupBy("user_id", "group_id").agg(
-        F.count(F.lit(1)).alias("n_posts"))
-    top = per_user.orderBy(F.desc("n_posts"), "user_id").limit(k)
+    per_user = posts.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_posts"))
+    top = assign_groups(per_user.orderBy(F.desc("n_posts"), "user_id").limit(k),
+                        memberships, default_group)
     w = Window.orderBy(F.desc("n_posts"), "user_id")
     return top.select(F.row_number().over(w).cast("int").alias("rank"),
                       "user_id", "group_id", "n_posts")

@@ -130,7 +130,8 @@ def unique_users(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def posts_per_group(spark: SparkSession, folder: str) -> DataFrame:
-    return G.posts_per_group(Corpus(spark, folder).grouped_posts)
+    c = Corpus(spark, folder)
+    return G.posts_per_group(c.posts, c.memberships)
 
 
 def membership_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,7 +140,8 @@ def membership_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_posters(spark: SparkSession, folder: str, k: int = TOP_K) -> DataFrame:
-    return G.top_posters(Corpus(spark, folder).grouped_posts, k)
+    c = Corpus(spark, folder)
+    return G.top_posters(c.posts, c.memberships, k)
 
 
 def split_by_membership(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,18 +160,27 @@ def posts_per_language(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def retweet_share_per_group(spark: SparkSession, folder: str) -> DataFrame:
+    """Per group: post lines, retweets among them and the retweet share.  Counted per
+    author first, so the membership join sees one row per author."""
     c = Corpus(spark, folder)
-    d = G.assign_groups(_details(c), c.memberships)
-    agg = d.groupBy("group_id").agg(F.count(F.lit(1)).alias("n_posts"),
-                                    F.count_if("is_retweet").alias("n_retweets"))
+    per_author = _details(c).groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if("is_retweet").alias("_rt"))
+    agg = G.assign_groups(per_author, c.memberships).groupBy("group_id").agg(
+        F.sum("_n").cast("bigint").alias("n_posts"),
+        F.sum("_rt").cast("bigint").alias("n_retweets"))
     return agg.withColumn("share", F.col("n_retweets") / F.col("n_posts"))
 
 
 def posts_per_group_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per (UTC creation day, group): post lines and distinct authors.  One row per
+    (author, day) meets the membership join; each such row is one distinct author."""
     c = Corpus(spark, folder)
-    d = G.assign_groups(_details(c), c.memberships)
-    return d.groupBy(utc_date(F.col("created_at")).alias("day"), "group_id").agg(
-        F.count(F.lit(1)).alias("n_posts"), F.count_distinct("user_id").alias("n_users"))
+    per_author_day = _details(c).groupBy(
+        "user_id", utc_date(F.col("created_at")).alias("day")).agg(
+        F.count(F.lit(1)).alias("_n"))
+    grouped = G.assign_groups(per_author_day, c.memberships)
+    return grouped.groupBy("day", "group_id").agg(
+        F.sum("_n").cast("bigint").alias("n_posts"), F.count(F.lit(1)).alias("n_users"))
 
 
 def top_retweeted_posts(spark: SparkSession, folder: str, k: int = TOP_K) -> DataFrame:
