@@ -344,3 +344,33 @@ def approx_token_reach(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_top_tokens(spark: SparkSession, folder: str, k: int = TOP_K) -> DataFrame:
     return A.approx_top_tokens(Corpus(spark, folder).tokenized, k)
+
+
+# --- incremental stores ----------------------------------------------------------------
+
+def incremental_reach_update(spark: SparkSession, folder: str,
+                             store_dir: str | None = None) -> DataFrame:
+    """Token reach and first-seen day, maintained by merging daily batches into a stored
+    mention table.  The earlier half of the dates is applied first and then every date,
+    so the second merge also shows that already applied dates are skipped."""
+    from cohort_text.plans.incremental import ReachStore, batch_days
+    c = Corpus(spark, folder)
+    store = ReachStore(spark, store_dir or work_dir(spark, "reach_store"))
+    days = batch_days(c.raw_lines)
+    store.apply(c.raw_lines, c.memberships, days[: len(days) // 2])
+    store.apply(c.raw_lines, c.memberships)
+    return store.reach().select("token", "n_users", "first_seen_day")
+
+
+def upsert_user_profiles(spark: SparkSession, folder: str,
+                         store_dir: str | None = None) -> DataFrame:
+    """Each author's latest profile and post count, merged batch by batch into a stored
+    user dimension (earlier half of the dates first, then all dates)."""
+    from cohort_text.plans.incremental import ProfileStore, batch_days
+    c = Corpus(spark, folder)
+    store = ProfileStore(spark, store_dir or work_dir(spark, "profile_store"))
+    days = batch_days(c.raw_lines)
+    store.apply(c.raw_lines, days[: len(days) // 2])
+    store.apply(c.raw_lines)
+    return store.users().select("user_id", "screen_name", "name", "user_lang",
+                                "last_seen_at", "n_posts")
