@@ -31,10 +31,24 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over at least the cluster's default parallelism.
+
+    Parquet splits only at row-group boundaries, so a table written as one large row
+    group is scanned by a single task and every per-line step after it (JSON parsing,
+    tokenisation) would run on one core.  Only when the scan yields fewer partitions
+    than the cluster has task slots are the rows redistributed round-robin; a table
+    stored as many files or row groups is left as the scan splits it.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def feed_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw lines.  A capture table may be stored as few large row groups; it is split
-    into evenly sized input partitions by ``spark.sql.files.maxPartitionBytes``."""
-    return read_table(spark, folder, FEED_LINES)
+    """Raw captured lines, spread over the cluster's task slots (see :func:`spread`)."""
+    return spread(read_table(spark, folder, FEED_LINES))
 
 
 def user_groups(spark: SparkSession, folder: str) -> DataFrame:
