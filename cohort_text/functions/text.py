@@ -117,8 +117,9 @@ def decode_entities(text: Column) -> Column:
 
 
 def contains_url(token: Column) -> Column:
-    """True when the token contains an http(s) URL match anywhere."""
-    return token.rlike(URL)
+    """True when the token contains an http(s) URL match anywhere (a plain substring
+    test rules out almost every token before the regular expression runs)."""
+    return F.when(token.contains("://"), token.rlike(URL)).otherwise(F.lit(False))
 
 
 def tokenize(text: Column, preserve_case: bool = False) -> Column:

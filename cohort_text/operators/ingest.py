@@ -59,30 +59,43 @@ def classify(parsed: DataFrame) -> DataFrame:
     """Add ``reason`` (NULL for posts), ``kind`` and the post fields to parsed lines.
 
     Added columns: ``is_post``, ``reason``, ``kind``, ``user_id``, ``text``, ``post_id``.
+    The typed reads of the VARIANT happen once, in a one-row generator; the flags built
+    from them are cheap null tests, so a filter on ``is_post`` pushed below them costs
+    nothing extra.
     """
     doc, lenient = F.col("doc"), F.col("lenient")
-    is_obj = F.coalesce(J.is_object(doc), F.lit(False))
-    looks_like_post = J.has_key(doc, "$.text") | J.has_key(doc, "$.id_str")
-    user_id = _text_field(doc, lenient, "$.user.id_str")
-    text = _text_field(doc, lenient, "$.text")
-    is_post = F.col("valid") & is_obj & looks_like_post & user_id.isNotNull() & text.isNotNull()
+    fields = parsed.select(
+        "*",
+        F.inline(F.array(F.struct(
+            F.coalesce(J.is_object(doc), F.lit(False)).alias("_is_obj"),
+            (J.has_key(doc, "$.text") | J.has_key(doc, "$.id_str")).alias("_looks"),
+            _text_field(doc, lenient, "$.user.id_str").alias("_user_id"),
+            _text_field(doc, lenient, "$.text").alias("_text"),
+            _text_field(doc, lenient, "$.id_str").alias("_post_id"),
+            J.has_key(doc, "$.limit").alias("_limit"),
+            J.has_key(doc, "$.delete").alias("_delete"),
+        ))))
+    is_post = (F.col("valid") & F.col("_is_obj") & F.coalesce(F.col("_looks"), F.lit(False))
+               & F.col("_user_id").isNotNull() & F.col("_text").isNotNull())
     reason = (F.when(~F.col("valid"), "invalid_json")
-              .when(~is_obj, "not_object")
-              .when(~looks_like_post, "control")
+              .when(~F.col("_is_obj"), "not_object")
+              .when(~F.coalesce(F.col("_looks"), F.lit(False)), "control")
               .when(~is_post, "missing_fields"))
-    control_kind = (F.when(J.has_key(doc, "$.limit"), "limit")
-                    .when(J.has_key(doc, "$.delete"), "delete")
-                    .otherwise("other_control"))
-    out = parsed.select("*", F.coalesce(is_post, F.lit(False)).alias("is_post"),
-                        reason.alias("reason"))
-    return out.select(
-        "*",
-        F.when(F.col("is_post"), "post")
-         .when(F.col("reason") == "control", control_kind)
-         .otherwise(F.col("reason")).alias("kind"),
-        F.when(F.col("is_post"), user_id).alias("user_id"),
-        F.when(F.col("is_post"), text).alias("text"),
-        F.when(F.col("is_post"), _text_field(doc, lenient, "$.id_str")).alias("post_id"),
+    kind = (F.when(is_post, "post")
+            .when(~F.col("valid"), "invalid_json")
+            .when(~F.col("_is_obj"), "not_object")
+            .when(~F.coalesce(F.col("_looks"), F.lit(False)),
+                  F.when(F.col("_limit"), "limit").when(F.col("_delete"), "delete")
+                  .otherwise("other_control"))
+            .otherwise("missing_fields"))
+    return fields.select(
+        *parsed.columns,
+        is_post.alias("is_post"),
+        reason.alias("reason"),
+        kind.alias("kind"),
+        F.when(is_post, F.col("_user_id")).alias("user_id"),
+        F.when(is_post, F.col("_text")).alias("text"),
+        F.when(is_post, F.col("_post_id")).alias("post_id"),
     )
 
 
