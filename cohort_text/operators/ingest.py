@@ -161,8 +161,14 @@ def post_details(classified: DataFrame) -> DataFrame:
     NULL), ``is_retweet`` (``retweeted_status`` is an object) and ``original_id`` (the
     retweeted post's ``id_str`` when a string).
     """
+    return line_details(classified.filter("is_post"))
+
+
+def line_details(classified: DataFrame) -> DataFrame:
+    """Every line of a classified table with the post details of :func:`post_details`
+    (meaningful on post lines)."""
     doc, lenient = F.col("doc"), F.col("lenient")
-    posts = classified.filter("is_post")
+    posts = classified
     return posts.select(
         "*",
         parse_created_at(_text_field(doc, lenient, "$.created_at")).alias("created_at"),
@@ -182,6 +188,13 @@ def limit_notices(classified: DataFrame) -> DataFrame:
     return notices.select("*", J.integer_at(doc, "$.limit.track").alias("track"))
 
 
+def deleted_id(classified: DataFrame) -> Column:
+    """Per line: the post id a delete notice names (``delete.status.id_str`` string)."""
+    doc, lenient = F.col("doc"), F.col("lenient")
+    return F.when(F.col("valid") & F.coalesce(J.is_object(doc), F.lit(False)),
+                  _text_field(doc, lenient, "$.delete.status.id_str"))
+
+
 def deleted_post_ids(classified: DataFrame) -> DataFrame:
     """Distinct post ids named by delete notices (``delete.status.id_str`` strings)."""
     doc, lenient = F.col("doc"), F.col("lenient")

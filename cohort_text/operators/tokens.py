@@ -108,14 +108,13 @@ def user_token_sets(tokenized: DataFrame) -> DataFrame:
     """Each author's sorted set of distinct tokens; authors without tokens get [].
 
     Pairs are de-duplicated first (spread over reducers by (user, token)); only the
-    final per-user list is built per user.
+    final per-user list is built per user.  ``explode_outer`` keeps a row for a post
+    without tokens, so its author still appears, with an empty list.
     """
-    pairs = user_tokens(tokenized)
-    sets = pairs.groupBy("user_id").agg(F.array_sort(F.collect_list("token")).alias("tokens"))
-    authors = tokenized.select("user_id").distinct()
-    return (authors.join(sets, "user_id", "left")
-            .select("user_id", F.coalesce("tokens", F.array().cast("array<string>"))
-                    .alias("tokens")))
+    pairs = (tokenized.select("user_id",
+                              F.explode_outer(F.array_distinct("tokens")).alias("token"))
+             .distinct())
+    return pairs.groupBy("user_id").agg(F.array_sort(F.collect_list("token")).alias("tokens"))
 
 
 def token_postings(mentions: DataFrame) -> DataFrame:

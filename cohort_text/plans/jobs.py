@@ -8,7 +8,10 @@ return what they wrote.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import logging
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohort_text.functions.text import decode_entities
@@ -23,6 +26,8 @@ from cohort_text.operators import tokens as T
 from cohort_text.plans.corpus import GROUP_K, MIN_USERS, TOP_K, Corpus
 from cohort_text.plans.storage import work_dir, write_table
 
+log = logging.getLogger(__name__)
+
 POST_COLS = ("source_file", "line_no", "user_id", "text")
 LINE_COLS = ("source_file", "line_no", "value")
 
@@ -87,12 +92,21 @@ def ingest_posts(spark: SparkSession, folder: str, out_dir: str | None = None) -
     """
     c = Corpus(spark, folder, use_manifest=True)
     base = out_dir or work_dir(spark, "ingest")
-    write_table(c.classified.filter(~F.col("is_post")).select(*LINE_COLS, "reason"),
-                base + "/quarantine")
-    posts = I.post_details(c.classified).select(
-        "source_file", "line_no", "post_id", "user_id", "text", "created_at", "user_lang",
-        "is_retweet", "received_at")
-    return write_table(posts, base + "/posts")
+    # Both outputs come from one parse: the classified lines are kept (memory, then
+    # disk) for the two writes and released afterwards.
+    rows = I.line_details(c.classified).select(
+        "source_file", "line_no", "value", "reason", "is_post", "post_id", "user_id", "text",
+        "created_at", "user_lang", "is_retweet", "received_at",
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_table(rows.filter(~F.col("is_post")).select(*LINE_COLS, "reason"),
+                    base + "/quarantine")
+        posts = rows.filter("is_post").select(
+            "source_file", "line_no", "post_id", "user_id", "text", "created_at",
+            "user_lang", "is_retweet", "received_at")
+        return write_table(posts, base + "/posts")
+    finally:
+        rows.unpersist()
 
 
 def distinct_posts(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,10 +115,16 @@ def distinct_posts(spark: SparkSession, folder: str) -> DataFrame:
 
 def purge_deleted_posts(spark: SparkSession, folder: str,
                         out_dir: str | None = None) -> DataFrame:
-    """Posts minus every post named by a delete notice, written as a table."""
+    """Posts minus every post named by a delete notice, written as a table; the number
+    of removed post lines is logged and written next to it as ``removed_count``."""
     c = Corpus(spark, folder)
-    kept = SO.purge_deleted(c.classified)
-    return write_table(kept, out_dir or work_dir(spark, "purged_posts"))
+    base = out_dir or work_dir(spark, "purged_posts")
+    kept = write_table(SO.purge_deleted(c.classified), base + "/posts")
+    removed = c.posts.count() - kept.count()
+    log.info("purge removed %d post lines named by delete notices", removed)
+    spark.createDataFrame([(removed,)], "n_removed bigint").write.mode("overwrite") \
+        .parquet(base + "/removed_count")
+    return kept
 
 
 # --- groups ----------------------------------------------------------------------------

@@ -57,7 +57,12 @@ def profile_report(spark: SparkSession, folder: str, out_dir: str | None = None,
     conflicts = write_table(G.membership_conflicts(c.user_groups), base + "/membership_conflicts")
     log.info("membership table lists %d conflicting users", conflicts.count())
 
-    mentions = write_table(c.mentions, base + "/mentions")
+    # Lines are parsed and tokenised once: posts and the mention fact table are written
+    # and every section reads them back.
+    posts = write_table(c.posts, base + "/posts")
+    memberships = c.memberships
+    mentions = write_table(T.token_mentions(T.tokenize_posts(posts), memberships),
+                           base + "/mentions")
     reach = T.token_reach(mentions)
     frequent = T.frequent_tokens(reach, min_users)
     ranking = S.top_tokens_per_group(
@@ -66,8 +71,8 @@ def profile_report(spark: SparkSession, folder: str, out_dir: str | None = None,
 
     sections = {
         "lines": c.lines.agg(F.count(F.lit(1)).alias("n")),
-        "users": c.posts.agg(F.count_distinct("user_id").alias("n")),
-        "posts_per_group": G.posts_per_group(c.posts, c.memberships)
+        "users": posts.agg(F.count_distinct("user_id").alias("n")),
+        "posts_per_group": G.posts_per_group(posts, memberships)
                             .withColumnRenamed("n_posts", "n"),
         "vocabulary": mentions.agg(F.count_distinct("token").alias("n")),
         "frequent_vocabulary": frequent.agg(F.count(F.lit(1)).alias("n")),
