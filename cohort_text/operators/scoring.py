@@ -23,14 +23,17 @@ from cohort_text.operators.joins import broadcast_if_bounded, fits_broadcast
 NO_MATCH_SCORE = -100.0
 
 
-def relative_popularity(group_reach: DataFrame, frequent: DataFrame) -> DataFrame:
+def relative_popularity(group_reach: DataFrame, min_users: int = 100) -> DataFrame:
     """(group_id, token, n_group_users, n_users, score) for every frequent token.
 
-    ``frequent`` holds (token, n_users) with the threshold already applied; joining it
-    on token both filters rare tokens and supplies the total.
+    A token's total reach is the sum of its group reaches, taken with a window over the
+    token: each token has at most one row per group, so the window never holds more
+    than the number of groups and needs no join with a separately computed total.
     """
-    joined = group_reach.join(frequent.select("token", "n_users"), "token")
-    return joined.select(
+    total = F.sum("n_group_users").over(Window.partitionBy("token"))
+    with_total = group_reach.select("group_id", "token", "n_group_users",
+                                    total.cast("bigint").alias("n_users"))
+    return with_total.filter(F.col("n_users") >= min_users).select(
         "group_id", "token", "n_group_users", "n_users",
         F.log2(F.col("n_group_users") / F.col("n_users")).alias("score"))
 

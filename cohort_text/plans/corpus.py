@@ -108,7 +108,7 @@ class Corpus:
 
     @property
     def popularity(self) -> DataFrame:
-        return self._memo("pop", lambda: S.relative_popularity(self.group_reach, self.frequent))
+        return self._memo("pop", lambda: S.relative_popularity(self.group_reach, self.min_users))
 
     @property
     def ranking(self) -> DataFrame:

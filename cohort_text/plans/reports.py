@@ -66,7 +66,7 @@ def profile_report(spark: SparkSession, folder: str, out_dir: str | None = None,
     reach = T.token_reach(mentions)
     frequent = T.frequent_tokens(reach, min_users)
     ranking = S.top_tokens_per_group(
-        S.relative_popularity(T.group_token_reach(mentions), frequent), group_k)
+        S.relative_popularity(T.group_token_reach(mentions), min_users), group_k)
     attribution = S.attribution(S.keyword_matches(ranking, c.keywords), c.keywords)
 
     sections = {
