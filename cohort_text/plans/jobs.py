@@ -223,9 +223,15 @@ def tokenize_posts_cased(spark: SparkSession, folder: str) -> DataFrame:
     return T.tokenize_posts(Corpus(spark, folder).posts, preserve_case=True)
 
 
-def tokenize_by_language(spark: SparkSession, folder: str, lang: str = "en") -> DataFrame:
+def tokenize_by_language(spark: SparkSession, folder: str, lang: str = "en",
+                         limit: int | None = None) -> DataFrame:
+    """Tokenised posts whose author language is exactly ``lang``; with ``limit``, only
+    the first posts in capture order (a sample for inspection)."""
     d = _details(Corpus(spark, folder)).filter(F.col("user_lang") == lang)
-    return T.tokenize_posts(d.select(*POST_COLS))
+    tokenized = T.tokenize_posts(d.select(*POST_COLS))
+    if limit is not None:
+        tokenized = tokenized.orderBy("source_file", "line_no").limit(limit)
+    return tokenized
 
 
 def token_positions(spark: SparkSession, folder: str) -> DataFrame:

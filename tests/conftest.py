@@ -10,7 +10,8 @@ sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
 
 def data_dir(sf: str) -> str:
-    """Folder of one scale of the shared input tables."""
+    """Folder of one scale of the input tables ("odd" is the copy with nulls, repeated
+    rows and repeated keys)."""
     return os.path.join(os.environ["TEST_DATA_DIR"], sf)
 
 
