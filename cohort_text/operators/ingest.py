@@ -22,9 +22,6 @@ from pyspark.sql import functions as F
 
 from cohort_text.functions import json_lines as J
 
-LINE_KEYS = ("source_file", "line_no")
-
-
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add ``valid`` (bool), ``doc`` (VARIANT of the line, NULL when invalid) and
     ``lenient`` (the line needed the NaN / Infinity path) to a table of raw lines."""

@@ -93,3 +93,12 @@ def keyword_reach_per_group(mentions: DataFrame, keywords: DataFrame) -> DataFra
     hits = mentions.join(broadcast_if_bounded(kw), "token")
     return hits.groupBy("label", "group_id").agg(
         F.count_distinct("user_id").alias("n_users"))
+
+
+def hashtag_group_affinity(group_reach: DataFrame, min_users: int = 100,
+                           k: int = 10) -> DataFrame:
+    """Each group's k most characteristic frequent hashtags: relative popularity (as for
+    all tokens) restricted to tokens that start with ``#`` and are longer than it."""
+    tags = group_reach.filter(F.col("token").startswith("#") & (F.length("token") > 1))
+    ranked = top_tokens_per_group(relative_popularity(tags, min_users), k)
+    return ranked.withColumnRenamed("token", "hashtag")

@@ -21,11 +21,6 @@ from cohort_text.functions.text import decode_entities, tokenize
 from cohort_text.operators.groups import assign_groups
 
 
-def with_decoded_text(posts: DataFrame) -> DataFrame:
-    """Posts with HTML entities in ``text`` resolved."""
-    return posts.withColumn("text", decode_entities(F.col("text")))
-
-
 def tokenize_posts(posts: DataFrame, preserve_case: bool = False) -> DataFrame:
     """Posts with their ordered ``tokens`` (entities decoded first); text is dropped."""
     cols = [c for c in posts.columns if c != "text"]

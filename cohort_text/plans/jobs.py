@@ -324,6 +324,13 @@ def top_tokens_per_group(spark: SparkSession, folder: str, min_users: int = MIN_
     return Corpus(spark, folder, min_users=min_users, group_k=k).ranking
 
 
+def hashtag_group_affinity(spark: SparkSession, folder: str, min_users: int = 20,
+                           k: int = GROUP_K) -> DataFrame:
+    """Each group's most characteristic hashtags among those used by ``min_users`` or
+    more users (hashtags are rarer than words, hence the lower default threshold)."""
+    return S.hashtag_group_affinity(Corpus(spark, folder).group_reach, min_users, k)
+
+
 def keyword_matches(spark: SparkSession, folder: str) -> DataFrame:
     return Corpus(spark, folder).matches()
 
