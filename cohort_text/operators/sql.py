@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the jobs whose result plain SQL can state exactly:
+"""Plain SQL (DuckDB dialect) for the jobs whose result SQL alone can state exactly:
 the ones that never interpret a line's JSON.  Each statement reads the input tables
 under their own names."""
 

@@ -72,7 +72,7 @@ def test_ingest_posts_survives_restart(spark, staged, tmp_path):
     assert got_rows == exp_rows
 
 
-def _hourly_reference(folder):
+def _hourly_expected(folder):
     lines = pq.read_table(os.path.join(folder, "feed_lines.parquet")).to_pylist()
     ug = pq.read_table(os.path.join(folder, "user_groups.parquet")).to_pylist()
     groups = collections.defaultdict(set)
@@ -110,8 +110,8 @@ def _hourly_reference(folder):
     return activity, hashtags
 
 
-def test_hourly_windows_match_reference(spark, staged, tmp_path):
-    activity, hashtags = _hourly_reference(data_dir(SF))
+def test_hourly_windows_match_brute_force(spark, staged, tmp_path):
+    activity, hashtags = _hourly_expected(data_dir(SF))
     got = _restart(staged, lambda f, w: feed.run_hourly_group_activity(spark, f, w),
                    str(tmp_path / "a"))
     assert {(r.window_start, r.group_id): (r.n_posts, r.n_users) for r in got.collect()} == activity
