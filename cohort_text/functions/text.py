@@ -69,12 +69,20 @@ NAMED_ENTITY = r"&[A-Za-z0-9_]+;"
 MAX_CODE_POINT = 0x10FFFF
 
 
+def _sql_string(s: str) -> str:
+    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+# SQL text of the literal map from HTML 4 entity name to its character (the standard
+# 252 names); built once, parsed by Spark as a single expression.
+_ENTITY_MAP_SQL = "map(" + ", ".join(
+    _sql_string(name) + ", " + _sql_string(chr(code))
+    for name, code in sorted(html.entities.name2codepoint.items())) + ")"
+
+
 def _entity_map() -> Column:
-    """Literal map from HTML 4 entity name to its character (the standard 252 names)."""
-    pairs = []
-    for name, code in sorted(html.entities.name2codepoint.items()):
-        pairs += [F.lit(name), F.lit(chr(code))]
-    return F.create_map(*pairs)
+    """Literal map from HTML 4 entity name to its character."""
+    return F.expr(_ENTITY_MAP_SQL)
 
 
 def code_point_char(n: Column) -> Column:
