@@ -18,11 +18,19 @@ _WORK_SUBDIR = "cohort_text"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set to a new local folder only when unset."""
+    """The session's checkpoint folder.
+
+    On a cluster it must be configured (``spark.checkpoint.dir`` on shared storage); a
+    local-mode session without one gets a new local folder, registered as its
+    checkpoint folder.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage; "
+                               "jobs write intermediate tables and checkpoints there")
         root = tempfile.mkdtemp(prefix="cohort-text-")
         spark.sparkContext.setCheckpointDir(root)
     return root
