@@ -26,12 +26,17 @@ def _distinct_groups(user_groups: DataFrame) -> DataFrame:
             .agg(F.array_sort(F.collect_set("group_id")).alias("group_ids")))
 
 
-def load_memberships(user_groups: DataFrame) -> DataFrame:
+def load_memberships(user_groups: DataFrame, user_col: str = "user_id",
+                     group_col: str = "group_id") -> DataFrame:
     """One row (user_id, group_id) per user with exactly one distinct non-null group.
 
-    Collapsing is a single partial+final aggregation on user_id: each user's distinct
-    group set is at most the number of groups, so nothing grows with the data.
+    ``user_groups`` is any table holding a user column and a group column (for example a
+    CSV or JSON export); ids are compared as exact strings.  Collapsing is a single
+    partial + final aggregation on user_id that keeps only the least and greatest group,
+    so nothing per user grows with the data.
     """
+    user_groups = user_groups.select(F.col(user_col).cast("string").alias("user_id"),
+                                     F.col(group_col).cast("int").alias("group_id"))
     return (user_groups.filter(F.col("group_id").isNotNull())
             .groupBy("user_id")
             .agg(F.min("group_id").alias("group_id"), F.max("group_id").alias("_max"))

@@ -102,3 +102,18 @@ def hashtag_group_affinity(group_reach: DataFrame, min_users: int = 100,
     tags = group_reach.filter(F.col("token").startswith("#") & (F.length("token") > 1))
     ranked = top_tokens_per_group(relative_popularity(tags, min_users), k)
     return ranked.withColumnRenamed("token", "hashtag")
+
+
+def affiliation(posts: DataFrame, memberships: DataFrame, keywords: DataFrame,
+                min_users: int = 100, k: int = 10, exact: bool = False,
+                default_group: int = DEFAULT_GROUP) -> DataFrame:
+    """From posts (user_id, text) to one row per keyword label: the group whose top-k
+    ranked tokens best match the label's keywords, as one lazy plan (tokenise, mention
+    table, group reach, relative popularity, per-group ranking, keyword matches,
+    attribution)."""
+    from cohort_text.operators import tokens as T
+    mentions = T.token_mentions(T.tokenize_posts(posts), memberships)
+    ranking = top_tokens_per_group(
+        relative_popularity(T.group_token_reach(mentions), min_users), k)
+    matches = keyword_matches(ranking, keywords, exact=exact, default_group=default_group)
+    return attribution(matches, keywords, default_group)

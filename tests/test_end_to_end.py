@@ -79,3 +79,9 @@ def test_attribution(corpus):
     assert sub["s"] == (7, S.NO_MATCH_SCORE)
     exact = {r.label: r.group_id for r in c.attribution(exact=True).collect()}
     assert exact["b"] == 7 and exact["r"] == 0
+
+
+def test_affiliation_operator_matches_job_path(corpus):
+    c, _ = corpus
+    direct = S.affiliation(c.posts, c.memberships, c.keywords, min_users=2, k=2)
+    assert sorted(map(tuple, direct.collect())) == sorted(map(tuple, c.attribution().collect()))
