@@ -185,16 +185,24 @@ def limit_notices(classified: DataFrame) -> DataFrame:
     return notices.select("*", J.integer_at(doc, "$.limit.track").alias("track"))
 
 
-def deleted_id(classified: DataFrame) -> Column:
-    """Per line: the post id a delete notice names (``delete.status.id_str`` string)."""
-    doc, lenient = F.col("doc"), F.col("lenient")
-    return F.when(F.col("valid") & F.coalesce(J.is_object(doc), F.lit(False)),
-                  _text_field(doc, lenient, "$.delete.status.id_str"))
+# A line can only hold a top-level "delete" key if its text spells the word, either
+# literally or with some of its letters written as \u00XX escapes (d, e, l, t).
+_MAY_NAME_DELETE = r"\\u00(?i:64|65|6c|74)"
+
+
+def may_hold_delete(value: Column) -> Column:
+    """Cheap superset test for delete notices, applied before any parsing."""
+    return value.contains("delete") | value.rlike(_MAY_NAME_DELETE)
 
 
-def deleted_post_ids(classified: DataFrame) -> DataFrame:
-    """Distinct post ids named by delete notices (``delete.status.id_str`` strings)."""
+def deleted_post_ids(lines: DataFrame) -> DataFrame:
+    """Distinct post ids named by delete notices (``delete.status.id_str`` strings).
+
+    Only lines that can hold a ``delete`` key at all are parsed, so this pass costs a
+    substring scan of the raw lines plus a parse of a small share of them.
+    """
+    candidates = parse_lines(lines.filter(may_hold_delete(F.col("value"))))
     doc, lenient = F.col("doc"), F.col("lenient")
     ids = _text_field(doc, lenient, "$.delete.status.id_str")
-    return (classified.filter(F.col("valid") & F.coalesce(J.is_object(doc), F.lit(False)))
+    return (candidates.filter(F.col("valid") & F.coalesce(J.is_object(doc), F.lit(False)))
             .select(ids.alias("post_id")).filter(F.col("post_id").isNotNull()).distinct())

@@ -29,35 +29,19 @@ def distinct_posts(classified: DataFrame) -> DataFrame:
     ).select("post_id", "_first.user_id", "_first.text", "n_lines", "first_received_at")
 
 
-def purge_deleted(classified: DataFrame) -> DataFrame:
-    """Posts (repeats kept) whose id no delete notice names; posts without an id stay.
-
-    One pass over the lines: each line yields a row keyed by the post id it carries
-    (posts) and a row keyed by the id it names (delete notices); a window over each key
-    tells whether any notice names it, wherever the notice sits in the feed.  Posts
-    without an id are keyed by their own line, so they never gather in one partition.
+def purge_deleted(posts: DataFrame, deleted_ids: DataFrame) -> DataFrame:
+    """Posts (repeats kept) whose ``post_id`` no delete notice names; posts without an
+    id stay.
+
+    An anti join on post_id: the distinct deleted ids are the small side and Spark
+    broadcasts them while their measured size allows; otherwise both sides are shuffled
+    and adaptive execution splits the partition of a post id that many redelivered
+    lines share.
     """
-    from cohort_text.operators.ingest import deleted_id
-    line_key = F.concat_ws("#", F.col("source_file"), F.col("line_no").cast("string"))
-    post_row = F.when(F.col("is_post"), F.struct(
-        F.coalesce(F.col("post_id"), line_key).alias("_key"), F.lit(False).alias("_notice")))
-    notice_row = F.when(deleted_id(classified).isNotNull(), F.struct(
-        deleted_id(classified).alias("_key"), F.lit(True).alias("_notice")))
-    rows = classified.select(
-        "source_file", "line_no", "post_id", "user_id", "text",
-        F.inline(F.filter(F.array(post_row, notice_row), lambda r: r.isNotNull())))
-    return flag_deleted(rows).filter(~F.col("_purged")) \
+    return posts.join(deleted_ids.select("post_id").distinct(), "post_id", "left_anti") \
         .select("source_file", "line_no", "post_id", "user_id", "text")
 
 
-def flag_deleted(rows: DataFrame) -> DataFrame:
-    """Post rows of :func:`purge_deleted` with ``_purged`` telling whether a notice
-    names their id."""
-    w = Window.partitionBy("_key")
-    return (rows.withColumn("_purged", F.max("_notice").over(w))
-            .filter(~F.col("_notice")))
-
-
 def top_retweeted(grouped_details: DataFrame, k: int = 20) -> DataFrame:
     """Original posts retweeted by the most distinct users, with lines and groups."""
     rts = grouped_details.filter(F.col("original_id").isNotNull())

@@ -119,7 +119,9 @@ def purge_deleted_posts(spark: SparkSession, folder: str,
     of removed post lines is logged and written next to it as ``removed_count``."""
     c = Corpus(spark, folder)
     base = out_dir or work_dir(spark, "purged_posts")
-    kept = write_table(SO.purge_deleted(c.classified), base + "/posts")
+    posts = c.classified.filter("is_post").select(
+        "source_file", "line_no", "post_id", "user_id", "text")
+    kept = write_table(SO.purge_deleted(posts, I.deleted_post_ids(c.lines)), base + "/posts")
     removed = c.posts.count() - kept.count()
     log.info("purge removed %d post lines named by delete notices", removed)
     spark.createDataFrame([(removed,)], "n_removed bigint").write.mode("overwrite") \

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 FEED_LINES = "feed_lines"
@@ -73,6 +73,10 @@ def read_capture_files(spark: SparkSession, manifest_file: str) -> DataFrame:
     thing read on the driver; the files themselves are read by the executors.  Output
     has the same columns as ``feed_lines`` except ``received_at``, which plain files do
     not carry.
+
+    Line numbers are computed without gathering a file into one task: each input split
+    is identified by its file and start offset, the splits' line counts are summed in
+    offset order (one row per split), and each line adds its position within its split.
     """
     from cohort_text.operators.manifest import clean_paths
 
@@ -80,10 +84,19 @@ def read_capture_files(spark: SparkSession, manifest_file: str) -> DataFrame:
                                           .withColumnRenamed("value", "path")).collect()]
     if not listed:
         return spark.createDataFrame([], "source_file string, line_no bigint, value string")
-    raw = spark.read.text(listed).select(F.input_file_name().alias("source_file"), "value")
-    # Line numbers within a file need the file's own order; a window per file keeps
-    # that work distributed across files.
-    from pyspark.sql import Window
-    w = Window.partitionBy("source_file").orderBy(F.monotonically_increasing_id())
-    return raw.select("source_file", F.row_number().over(w).cast("bigint").alias("line_no"),
-                      "value")
+    raw = spark.read.text(listed).select(
+        F.input_file_name().alias("source_file"),
+        F.input_file_block_start().alias("_block"),
+        F.monotonically_increasing_id().alias("_id"),
+        "value")
+    splits = raw.groupBy("source_file", "_block").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first_id"))
+    before = Window.partitionBy("source_file").orderBy("_block") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("source_file", "_block", "_first_id",
+                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    return (raw.join(offsets, ["source_file", "_block"])
+            .select("source_file",
+                    (F.col("_offset") + F.col("_id") - F.col("_first_id") + 1)
+                    .cast("bigint").alias("line_no"),
+                    "value"))

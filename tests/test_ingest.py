@@ -90,3 +90,16 @@ def test_one_parse_per_line(spark):
     plan = I.extract_posts(lines)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("parseJson(concat([, value") == 1
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+
+
+def test_purge_catches_escaped_delete_keys(spark):
+    from cohort_text.operators import social as SO
+    # Made-up feed lines for the test; the second names post 9 with an escaped key.
+    values = ['{"id_str":"9","text":"a",%s}' % U, '{"d\\u0065lete":{"status":{"id_str":"9"}}}',
+              '{"id_str":"8","text":"b",%s}' % U, '{"delete":{"status":{"id_str":"404"}}}',
+              '{"text":"no id",%s}' % U]
+    lines = _lines(spark, values)
+    posts = I.classified_lines(lines).filter("is_post").select(
+        "source_file", "line_no", "post_id", "user_id", "text")
+    kept = SO.purge_deleted(posts, I.deleted_post_ids(lines))
+    assert sorted(r.line_no for r in kept.collect()) == [3, 5]

@@ -14,3 +14,17 @@ def test_read_capture_files(spark, tmp_path):
     got = sorted((r.source_file.rsplit("/", 1)[-1], r.line_no, r.value) for r in rows)
     assert got == [("a.jsonl", 1, '{"text":"one"}'), ("a.jsonl", 2, '{"limit":{"track":1}}'),
                    ("b.jsonl", 1, "broken")]
+
+
+def test_line_numbers_across_splits(spark, tmp_path):
+    # Made-up capture file, large enough to be read as several splits.
+    lines = [f'{{"n":{i}}}' for i in range(1, 40001)]
+    (tmp_path / "big.jsonl").write_text("\n".join(lines) + "\n")
+    manifest = tmp_path / "manifest.txt"
+    manifest.write_text(str(tmp_path / "big.jsonl") + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        rows = read_capture_files(spark, str(manifest)).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted((r.line_no, r.value) for r in rows) == [(i, lines[i - 1]) for i in range(1, 40001)]
