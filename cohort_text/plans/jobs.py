@@ -34,9 +34,17 @@ LINE_COLS = ("source_file", "line_no", "value")
 
 # --- ingestion -------------------------------------------------------------------------
 
-def manifest_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Captured lines of every file listed in the manifest."""
+def manifest_scan(spark: SparkSession, folder: str, report_dir: str | None = None) -> DataFrame:
+    """Captured lines of every file listed in the manifest.
+
+    Listed paths that select no line are not an error: they are written as a report
+    table (``report_dir``, by default under the checkpoint folder) and counted in the
+    log.
+    """
     c = Corpus(spark, folder, use_manifest=True)
+    unmatched = write_table(M.unmatched_paths(c.manifest, c.raw_lines),
+                            report_dir or work_dir(spark, "manifest_unmatched"))
+    log.info("manifest lists %d paths without captured lines", unmatched.count())
     return c.lines.select(*LINE_COLS)
 
 
@@ -132,10 +140,14 @@ def purge_deleted_posts(spark: SparkSession, folder: str,
 # --- groups ----------------------------------------------------------------------------
 
 def load_memberships(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Clean one-group-per-user dimension, written as a table (conflicts reported by
-    :func:`membership_conflicts`)."""
+    """Clean one-group-per-user dimension, written as ``<out_dir>/memberships``; users
+    with conflicting groups are written as ``<out_dir>/conflicts`` and counted in the
+    log."""
     c = Corpus(spark, folder)
-    return write_table(c.memberships, out_dir or work_dir(spark, "memberships"))
+    base = out_dir or work_dir(spark, "memberships")
+    conflicts = write_table(G.membership_conflicts(c.user_groups), base + "/conflicts")
+    log.info("membership table lists %d users under two or more groups", conflicts.count())
+    return write_table(c.memberships, base + "/memberships")
 
 
 def membership_conflicts(spark: SparkSession, folder: str) -> DataFrame:
