@@ -9,9 +9,7 @@ import pytest
 
 import rules
 from conftest import data_dir
-from cohort_text.operators import groups as G
 from cohort_text.plans import jobs
-from cohort_text.sources import tables
 from cohort_text.streaming import feed
 
 SF = "sf0.001"
