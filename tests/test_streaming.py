@@ -108,6 +108,28 @@ def _hourly_expected(folder):
     return activity, hashtags
 
 
+def test_late_lines_reported(spark, staged, tmp_path):
+    work = str(tmp_path / "late")
+    _restart(staged, lambda f, w: feed.run_hourly_group_activity(spark, f, w), work)
+    late = spark.read.parquet(os.path.join(work, "late_lines"))
+    expected = 0
+    import json
+    for r in pq.read_table(os.path.join(data_dir(SF), "feed_lines.parquet")).to_pylist():
+        reason, _, _ = rules.line_kind(r["value"])
+        if reason:
+            continue
+        obj = json.loads(r["value"])
+        try:
+            created = dt.datetime.strptime(obj.get("created_at"), "%a %b %d %H:%M:%S %z %Y")
+        except (TypeError, ValueError):
+            continue
+        if not isinstance(obj.get("id_str"), str):
+            continue
+        ws = created.astimezone(dt.timezone.utc).replace(minute=0, second=0, microsecond=0)
+        expected += r["received_at"] > ws + dt.timedelta(hours=3)
+    assert late.count() == expected
+
+
 def test_hourly_windows_match_brute_force(spark, staged, tmp_path):
     activity, hashtags = _hourly_expected(data_dir(SF))
     got = _restart(staged, lambda f, w: feed.run_hourly_group_activity(spark, f, w),
