@@ -85,3 +85,30 @@ def test_affiliation_operator_matches_job_path(corpus):
     c, _ = corpus
     direct = S.affiliation(c.posts, c.memberships, c.keywords, min_users=2, k=2)
     assert sorted(map(tuple, direct.collect())) == sorted(map(tuple, c.attribution().collect()))
+
+
+# Group reach, total reach and four-decimal score of one token per group, as printed by
+# an earlier run of this profile on a captured sample: (group, token, group reach, total, score).
+PUBLISHED_SCORES = [
+    (0, "i", 11, 192, -4.1255),
+    (1, "?", 28, 210, -2.9069),
+    (2, "and", 11, 288, -4.7105),
+    (3, "of", 62, 292, -2.2356),
+    (4, "on", 10, 195, -4.2854),
+    (5, "the", 86, 623, -2.8568),
+    (6, "!", 92, 269, -1.5479),
+    (7, "you", 81, 191, -1.2376),
+]
+
+
+def test_scores_reproduce_published_values(spark):
+    rows = []
+    for g, token, n, total, _ in PUBLISHED_SCORES:
+        rows.append((g, token, n))
+        # the rest of the token's users, spread over another group so totals add up
+        rows.append((g + 100, token, total - n))
+    reach = spark.createDataFrame(rows, "group_id int, token string, n_group_users bigint")
+    got = {(r.group_id, r.token): (r.n_users, round(r.score, 4))
+           for r in S.relative_popularity(reach, 100).collect()}
+    for g, token, n, total, score in PUBLISHED_SCORES:
+        assert got[(g, token)] == (total, score)
