@@ -112,3 +112,29 @@ def test_scores_reproduce_published_values(spark):
            for r in S.relative_popularity(reach, 100).collect()}
     for g, token, n, total, score in PUBLISHED_SCORES:
         assert got[(g, token)] == (total, score)
+
+
+# Ranked rows containing a candidate keyword, as printed by that earlier run's top-10
+# per group: (group, token, score).
+PUBLISHED_KEYWORD_ROWS = [
+    (0, "bernie", -4.1699),
+    (1, "sanders", -2.8838),
+    (2, "bernie", -4.7549), (2, "sanders", -4.9542), (2, "donald", -5.0618),
+    (3, "bernie", -1.8480), (3, "sanders", -2.1887),
+    (4, "sanders", -3.9542),
+    (5, "cruz", -2.3861),
+    (6, "@realdonaldtrump", -1.1520), (6, "cruz", -1.4532),
+    (7, "donald", -0.6422), (7, "sanders", -1.0282), (7, "trump", -1.1296), (7, "bernie", -1.2106),
+]
+# The three candidate keyword sets of that run.
+CANDIDATE_KEYWORDS = [("sanders", "bernie"), ("sanders", "sanders"), ("cruz", "ted"),
+                      ("cruz", "cruz"), ("trump", "donald"), ("trump", "trump")]
+
+
+def test_attribution_of_published_rankings(spark):
+    rows = [(g, i + 1, t, s) for i, (g, t, s) in enumerate(PUBLISHED_KEYWORD_ROWS)]
+    ranking = spark.createDataFrame(rows, "group_id int, rank int, token string, score double")
+    keywords = spark.createDataFrame(CANDIDATE_KEYWORDS, "label string, keyword string")
+    got = {r.label: (r.group_id, r.score)
+           for r in S.attribution(S.keyword_matches(ranking, keywords), keywords).collect()}
+    assert got == {"sanders": (3, -1.8480), "cruz": (6, -1.4532), "trump": (6, -1.1520)}
