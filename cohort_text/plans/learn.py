@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from cohort_text.operators import groups as G
 from cohort_text.operators import tokens as T
 from cohort_text.plans.corpus import Corpus
+from cohort_text.plans.storage import checkpoint_root
 
 log = logging.getLogger(__name__)
 
@@ -41,7 +42,11 @@ SEED = 7
 
 
 def _vocabularies(c: Corpus) -> DataFrame:
-    return T.user_token_sets(c.tokenized)
+    """Author vocabularies, checkpointed to the session's checkpoint folder: fitting a
+    pipeline reads its input several times, and each read would otherwise parse and
+    tokenise the whole feed again."""
+    checkpoint_root(c.spark)
+    return T.user_token_sets(c.tokenized).checkpoint(eager=True)
 
 
 def holdout_mask(user_id):
@@ -68,7 +73,7 @@ def group_inference_report(spark: SparkSession, folder: str) -> DataFrame:
 def _fit_and_predict(spark: SparkSession, folder: str):
     c = Corpus(spark, folder)
     vocab = _vocabularies(c)
-    labelled = vocab.join(c.memberships, "user_id", "left")
+    labelled = vocab.join(c.memberships, "user_id", "left").checkpoint(eager=True)
     train = labelled.filter(F.col("group_id").isNotNull() & ~holdout_mask(F.col("user_id")))
 
     indexer = StringIndexer(inputCol="group_label", outputCol="label", handleInvalid="keep")
@@ -133,8 +138,9 @@ def sentiment_polarity(spark: SparkSession, folder: str) -> DataFrame:
     smiles = F.size(F.filter("tokens", lambda t: t.rlike(SMILE)))
     frowns = F.size(F.filter("tokens", lambda t: t.rlike(FROWN)))
     words = F.filter("tokens", lambda t: ~t.rlike(SMILE) & ~t.rlike(FROWN))
+    checkpoint_root(spark)
     posts = tok.select("source_file", "line_no", "user_id", words.alias("words"),
-                       smiles.alias("n_smile"), frowns.alias("n_frown"))
+                       smiles.alias("n_smile"), frowns.alias("n_frown")).checkpoint(eager=True)
     labelled = posts.filter(F.col("n_smile") != F.col("n_frown")).withColumn(
         "label", (F.col("n_smile") > F.col("n_frown")).cast("double"))
     tf = HashingTF(inputCol="words", outputCol="features", numFeatures=NUM_FEATURES)
