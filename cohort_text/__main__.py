@@ -18,6 +18,7 @@ from pyspark.sql import SparkSession
 
 
 def available_jobs() -> dict:
+    """Job name to function of (spark, folder), for every job in the library."""
     from cohort_text.plans import jobs, learn, reports
     from cohort_text.streaming import feed
 
@@ -36,6 +37,7 @@ def available_jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line and run one job."""
     parser = argparse.ArgumentParser(prog="cohort_text", description=__doc__.split("\n")[0])
     parser.add_argument("job")
     parser.add_argument("folder", nargs="?")

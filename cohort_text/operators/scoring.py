@@ -48,6 +48,7 @@ def top_tokens_per_group(popularity: DataFrame, k: int = 10) -> DataFrame:
 
 
 def distinct_keywords(keywords: DataFrame) -> DataFrame:
+    """Distinct (label, keyword) pairs without nulls."""
     return keywords.select("label", "keyword").dropna().distinct()
 
 

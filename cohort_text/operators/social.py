@@ -99,6 +99,7 @@ def token_reach_by_language(tokenized_with_lang: DataFrame) -> DataFrame:
 
 
 def top_tokens_per_language(reach_by_lang: DataFrame, k: int = 10) -> DataFrame:
+    """Each language's k tokens with the greatest reach, ties by token."""
     w = Window.partitionBy("lang").orderBy(F.desc("n_users"), F.asc("token"))
     return (reach_by_lang.select("lang", "token", "n_users",
                                  F.row_number().over(w).cast("int").alias("rank"))

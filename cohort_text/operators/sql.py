@@ -10,6 +10,7 @@ _HERE = os.path.dirname(os.path.abspath(__file__))
 
 
 def statement(name: str) -> str:
+    """The SQL text stored in ``<name>.sql`` beside this module."""
     with open(os.path.join(_HERE, name + ".sql"), encoding="utf-8") as f:
         return f.read()
 

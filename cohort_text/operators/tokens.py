@@ -58,6 +58,7 @@ def frequent_tokens(reach: DataFrame, min_users: int = 100) -> DataFrame:
 
 
 def frequent_token_count(frequent: DataFrame) -> DataFrame:
+    """Number of frequent tokens."""
     return frequent.agg(F.count(F.lit(1)).alias("n_tokens"))
 
 

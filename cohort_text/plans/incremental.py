@@ -47,6 +47,7 @@ class _DatedStore:
         self.applied_path = os.path.join(root, "applied_days")
 
     def applied_days(self) -> DataFrame:
+        """Batch dates applied so far, with the snapshot version each produced."""
         return _read_or_empty(self.spark, self.applied_path, "day date, version string")
 
     def pending(self, lines: DataFrame, days: list | None) -> DataFrame:
@@ -58,14 +59,17 @@ class _DatedStore:
         return dated.join(F.broadcast(done), "_day", "left_anti")
 
     def current_version(self) -> str | None:
+        """Name of the newest snapshot, or None before the first merge."""
         rows = self.applied_days().agg(F.max("version")).first()
         return rows[0] if rows else None
 
     def next_version(self) -> str:
+        """Name for the snapshot the next merge writes."""
         n = self.applied_days().select("version").distinct().count()
         return f"v{n + 1:06d}"
 
     def record(self, new_days: DataFrame, version: str) -> None:
+        """Record batch dates as applied by the given snapshot."""
         new_days.select("day", F.lit(version).alias("version")) \
             .write.mode("append").parquet(self.applied_path)
 
@@ -79,10 +83,12 @@ class ReachStore(_DatedStore):
         self.reach_root = os.path.join(root, "reach")
 
     def mentions(self) -> DataFrame:
+        """The stored mention table, partitioned by the day that added each pair."""
         return _read_or_empty(self.spark, self.mentions_path,
                               "user_id string, group_id int, token string, day date")
 
     def reach(self) -> DataFrame:
+        """Token reach and first-seen day as of the newest snapshot."""
         version = self.current_version()
         if version is None:
             return self.spark.createDataFrame([], "token string, n_users bigint, first_seen_day date")
@@ -127,6 +133,7 @@ class ProfileStore(_DatedStore):
         self.users_root = os.path.join(root, "users")
 
     def users(self) -> DataFrame:
+        """The user dimension as of the newest snapshot."""
         version = self.current_version()
         if version is None:
             return self.spark.createDataFrame(

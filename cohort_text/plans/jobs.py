@@ -55,18 +55,23 @@ def manifest_unmatched_paths(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def record_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of captured lines, broken, blank, control and repeated ones included."""
     return I.record_count(Corpus(spark, folder).raw_lines)
 
 
 def valid_json_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines whose whole value is exactly one JSON value, fields unchanged."""
     return I.valid_json_lines(Corpus(spark, folder).raw_lines.select(*LINE_COLS))
 
 
 def post_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid lines holding an object with a top-level text or id_str key; notices, scalars
+    and arrays are dropped."""
     return I.post_messages(Corpus(spark, folder).raw_lines.select(*LINE_COLS))
 
 
 def extract_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per post line: author id and text exactly as given, repeats kept."""
     return Corpus(spark, folder).posts
 
 
@@ -78,10 +83,14 @@ def rejected_lines(spark: SparkSession, folder: str, out_dir: str | None = None)
 
 
 def line_kind_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines per kind (post, limit, delete, other_control, invalid_json, not_object,
+    missing_fields), to profile the feed."""
     return I.line_kind_counts(Corpus(spark, folder).raw_lines)
 
 
 def lines_per_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Per capture file: lines, posts, rejects, receive-time span and last line number, to
+    audit captures."""
     return M.lines_per_file(Corpus(spark, folder).classified)
 
 
@@ -118,6 +127,8 @@ def ingest_posts(spark: SparkSession, folder: str, out_dir: str | None = None) -
 
 
 def distinct_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per post id: author and text of its earliest received line, how many lines
+    carried it and when it was first received."""
     return SO.distinct_posts(Corpus(spark, folder).classified)
 
 
@@ -151,34 +162,42 @@ def load_memberships(spark: SparkSession, folder: str, out_dir: str | None = Non
 
 
 def membership_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Users listed under two or more groups, with their sorted groups."""
     return G.membership_conflicts(Corpus(spark, folder).user_groups)
 
 
 def assign_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each post line with its author's group; authors without a (unique) membership get
+    group 7."""
     return Corpus(spark, folder).grouped_posts.select("source_file", "line_no", "user_id",
                                                       "group_id")
 
 
 def unique_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact number of distinct post authors."""
     return G.unique_users(Corpus(spark, folder).posts)
 
 
 def posts_per_group(spark: SparkSession, folder: str) -> DataFrame:
+    """Post lines per author group, group 7 included, in ascending group order."""
     c = Corpus(spark, folder)
     return G.posts_per_group(c.posts, c.memberships)
 
 
 def membership_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per membership group: members, members who post, and their post lines."""
     c = Corpus(spark, folder)
     return G.membership_coverage(c.memberships, c.posts)
 
 
 def top_posters(spark: SparkSession, folder: str, k: int = TOP_K) -> DataFrame:
+    """The k authors with the most post lines, for bot and skew checks."""
     c = Corpus(spark, folder)
     return G.top_posters(c.posts, c.memberships, k)
 
 
 def split_by_membership(spark: SparkSession, folder: str) -> DataFrame:
+    """Every post flagged by whether its author has a group."""
     c = Corpus(spark, folder)
     return G.split_by_membership(c.posts, c.memberships)
 
@@ -188,6 +207,7 @@ def _details(c: Corpus) -> DataFrame:
 
 
 def posts_per_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Post lines and distinct authors per author language (null when not given)."""
     d = _details(Corpus(spark, folder))
     return d.groupBy(F.col("user_lang").alias("lang")).agg(
         F.count(F.lit(1)).alias("n_posts"), F.count_distinct("user_id").alias("n_users"))
@@ -218,6 +238,8 @@ def posts_per_group_by_day(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_retweeted_posts(spark: SparkSession, folder: str, k: int = TOP_K) -> DataFrame:
+    """The k original posts retweeted by the most distinct users, with retweet lines and
+    groups reached."""
     c = Corpus(spark, folder)
     return SO.top_retweeted(G.assign_groups(_details(c), c.memberships), k)
 
@@ -225,15 +247,18 @@ def top_retweeted_posts(spark: SparkSession, folder: str, k: int = TOP_K) -> Dat
 # --- text ------------------------------------------------------------------------------
 
 def decode_entities_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts with HTML entities in their text resolved, as the tokenizer sees it."""
     posts = Corpus(spark, folder).posts
     return posts.withColumn("text", decode_entities(F.col("text")))
 
 
 def tokenize_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each post's ordered social-media tokens, lowercased except tokens holding a URL."""
     return Corpus(spark, folder).tokenized
 
 
 def tokenize_posts_cased(spark: SparkSession, folder: str) -> DataFrame:
+    """Each post's ordered tokens with their original case."""
     return T.tokenize_posts(Corpus(spark, folder).posts, preserve_case=True)
 
 
@@ -249,80 +274,99 @@ def tokenize_by_language(spark: SparkSession, folder: str, lang: str = "en",
 
 
 def token_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per token occurrence with its 0-based position in its post."""
     return T.token_positions(Corpus(spark, folder).tokenized).select(
         "source_file", "line_no", "position", "user_id", "token")
 
 
 def term_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """Occurrences of each token over all posts, repeats included."""
     return T.term_frequency(Corpus(spark, folder).tokenized)
 
 
 def user_token_sets(spark: SparkSession, folder: str) -> DataFrame:
+    """Each author's sorted vocabulary (distinct tokens over all their posts)."""
     return T.user_token_sets(Corpus(spark, folder).tokenized)
 
 
 def token_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """The mention fact table: one row per distinct (author, token), tagged with the
+    author's group."""
     return Corpus(spark, folder).mentions
 
 
 def vocabulary_size(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of distinct tokens in the corpus."""
     tokens = Corpus(spark, folder).tokenized.select(F.explode("tokens").alias("token"))
     return T.vocabulary_size(tokens)
 
 
 def group_vocabulary_size(spark: SparkSession, folder: str) -> DataFrame:
+    """Per group: distinct tokens used and distinct authors with any token."""
     return T.group_vocabulary_size(Corpus(spark, folder).mentions)
 
 
 def token_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct authors per token (its reach), every group included."""
     return Corpus(spark, folder).reach
 
 
 def frequent_tokens(spark: SparkSession, folder: str, min_users: int = MIN_USERS) -> DataFrame:
+    """Tokens whose reach is at least ``min_users``."""
     return Corpus(spark, folder, min_users=min_users).frequent
 
 
 def frequent_token_count(spark: SparkSession, folder: str,
                          min_users: int = MIN_USERS) -> DataFrame:
+    """Number of frequent tokens (vocabulary size after the threshold)."""
     return T.frequent_token_count(Corpus(spark, folder, min_users=min_users).frequent)
 
 
 def frequent_mentions(spark: SparkSession, folder: str, min_users: int = MIN_USERS) -> DataFrame:
+    """Mention rows of frequent tokens only."""
     c = Corpus(spark, folder, min_users=min_users)
     return T.frequent_mentions(c.mentions, c.frequent)
 
 
 def group_token_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct authors per (group, token)."""
     return Corpus(spark, folder).group_reach
 
 
 def token_postings(spark: SparkSession, folder: str) -> DataFrame:
+    """Inverted index: each token with the sorted list of its authors."""
     return T.token_postings(Corpus(spark, folder).mentions)
 
 
 def top_tokens(spark: SparkSession, folder: str, min_users: int = MIN_USERS,
                k: int = TOP_K) -> DataFrame:
+    """The k frequent tokens with the greatest reach, ranked."""
     return T.top_tokens(Corpus(spark, folder, min_users=min_users).frequent, k)
 
 
 def hashtag_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hashtag: distinct authors and post lines carrying it."""
     return SO.prefixed_token_reach(Corpus(spark, folder).tokenized, "#", "hashtag")
 
 
 def mention_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Per mentioned account: distinct authors and post lines mentioning it."""
     return SO.prefixed_token_reach(Corpus(spark, folder).tokenized, "@", "mention")
 
 
 def url_host_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Per linked web host: distinct authors and post lines linking to it."""
     return SO.url_host_reach(Corpus(spark, folder).tokenized)
 
 
 def token_reach_by_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct authors per (author language, token)."""
     d = _details(Corpus(spark, folder)).select(*POST_COLS, F.col("user_lang").alias("lang"))
     return SO.token_reach_by_language(T.tokenize_posts(d))
 
 
 def top_tokens_per_language(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Each language's k tokens with the greatest reach, ranked."""
     return SO.top_tokens_per_language(token_reach_by_language(spark, folder), k)
 
 
@@ -330,11 +374,14 @@ def top_tokens_per_language(spark: SparkSession, folder: str, k: int = 10) -> Da
 
 def relative_popularity(spark: SparkSession, folder: str,
                         min_users: int = MIN_USERS) -> DataFrame:
+    """Each frequent token in each group scored by the base-2 log of the group's share of
+    its users."""
     return Corpus(spark, folder, min_users=min_users).popularity
 
 
 def top_tokens_per_group(spark: SparkSession, folder: str, min_users: int = MIN_USERS,
                          k: int = GROUP_K) -> DataFrame:
+    """Each group's k most characteristic frequent tokens, ranked by score."""
     return Corpus(spark, folder, min_users=min_users, group_k=k).ranking
 
 
@@ -346,10 +393,12 @@ def hashtag_group_affinity(spark: SparkSession, folder: str, min_users: int = 20
 
 
 def keyword_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Ranked tokens of groups other than 7 paired with the keywords they contain."""
     return Corpus(spark, folder).matches()
 
 
 def attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Per keyword label: the group whose ranked tokens best match it, with that score."""
     return Corpus(spark, folder).attribution()
 
 
@@ -364,11 +413,14 @@ def affiliation_exact(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keyword_reach_per_group(spark: SparkSession, folder: str) -> DataFrame:
+    """Per (keyword label, group): distinct authors who used one of its keywords."""
     c = Corpus(spark, folder)
     return S.keyword_reach_per_group(c.mentions, c.keywords)
 
 
 def keyword_volume_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per (creation day, keyword label, group): post lines using a keyword and their
+    distinct authors."""
     c = Corpus(spark, folder)
     d = G.assign_groups(_details(c), c.memberships)
     tokenized = T.tokenize_posts(d.select(*POST_COLS, "group_id", "created_at"))
@@ -378,18 +430,22 @@ def keyword_volume_by_day(spark: SparkSession, folder: str) -> DataFrame:
 # --- approximate -----------------------------------------------------------------------
 
 def approx_unique_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated number of distinct authors (HyperLogLog++ sketch)."""
     return A.approx_unique_users(Corpus(spark, folder).posts)
 
 
 def approx_vocabulary_size(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated number of distinct tokens (HyperLogLog++ sketch)."""
     return A.approx_vocabulary_size(Corpus(spark, folder).tokenized)
 
 
 def approx_token_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated reach of every token; rare tokens are counted exactly."""
     return A.approx_token_reach(Corpus(spark, folder).tokenized)
 
 
 def approx_top_tokens(spark: SparkSession, folder: str, k: int = TOP_K) -> DataFrame:
+    """The k tokens with the greatest estimated reach."""
     return A.approx_top_tokens(Corpus(spark, folder).tokenized, k)
 
 

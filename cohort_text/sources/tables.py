@@ -24,10 +24,12 @@ CAPTURE_MANIFEST = "capture_manifest"
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of one input table inside the folder."""
     return os.path.join(folder, name + ".parquet")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One input table as a DataFrame."""
     return spark.read.parquet(table_path(folder, name))
 
 
@@ -52,17 +54,20 @@ def feed_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def user_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Membership rows with user ids as strings and groups as integers."""
     return read_table(spark, folder, USER_GROUPS).select(
         F.col("user_id").cast("string").alias("user_id"),
         F.col("group_id").cast("int").alias("group_id"))
 
 
 def keyword_sets(spark: SparkSession, folder: str) -> DataFrame:
+    """Labelled keyword rows."""
     return read_table(spark, folder, KEYWORD_SETS).select(
         F.col("label").cast("string"), F.col("keyword").cast("string"))
 
 
 def capture_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Manifest lines, one capture file path each."""
     return read_table(spark, folder, CAPTURE_MANIFEST).select(F.col("path").cast("string"))
 
 

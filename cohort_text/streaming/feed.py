@@ -60,9 +60,11 @@ class KeyedChangeLog:
         self.keys = keys
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
+        """Write one micro-batch's changed rows, replacing an earlier attempt of it."""
         batch.write.mode("overwrite").parquet(os.path.join(self.root, f"batch={batch_id:012d}"))
 
     def current(self, spark: SparkSession, schema: str) -> DataFrame:
+        """The table as of the latest batch: the newest row per key."""
         try:
             log = spark.read.parquet(self.root)
         except AnalysisException:
@@ -225,28 +227,33 @@ def _work(spark: SparkSession, name: str, work: str | None) -> str:
 
 
 def run_posts_per_group(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Stream the folder's feed files into running post counts per group."""
     members = G.load_memberships(tables.user_groups(spark, folder))
     return stream_posts_per_group(spark, read_feed_stream(spark, folder), members,
                                   _work(spark, "stream_posts_per_group", work))
 
 
 def run_token_reach(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Stream the folder's feed files into running token reach."""
     return stream_token_reach(spark, read_feed_stream(spark, folder),
                               _work(spark, "stream_token_reach", work))
 
 
 def run_rejected_lines(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Stream the folder's feed files into the quarantine table."""
     return stream_rejected_lines(spark, read_feed_stream(spark, folder),
                                  _work(spark, "stream_rejected_lines", work))
 
 
 def run_ingest_posts(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Stream the folder's feed files into the posts table keyed by post id."""
     return stream_ingest_posts(spark, read_feed_stream(spark, folder),
                                _work(spark, "stream_ingest_posts", work))
 
 
 def run_hourly_group_activity(spark: SparkSession, folder: str,
                               work: str | None = None) -> DataFrame:
+    """Stream the folder's feed files into hourly posts and authors per group."""
     members = G.load_memberships(tables.user_groups(spark, folder))
     return stream_hourly_group_activity(spark, read_feed_stream(spark, folder), members,
                                         _work(spark, "stream_hourly_group_activity", work))
@@ -254,5 +261,6 @@ def run_hourly_group_activity(spark: SparkSession, folder: str,
 
 def run_hourly_hashtag_reach(spark: SparkSession, folder: str,
                              work: str | None = None) -> DataFrame:
+    """Stream the folder's feed files into hourly hashtag reach."""
     return stream_hourly_hashtag_reach(spark, read_feed_stream(spark, folder),
                                        _work(spark, "stream_hourly_hashtag_reach", work))
