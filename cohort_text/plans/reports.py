@@ -5,9 +5,9 @@ lines, extracts posts, checks the membership table for conflicting users, and co
 every part of the profile from shared intermediates.  The mention fact table, which
 every token section derives from, is written once to the output folder and read back,
 so the sections reuse it instead of re-parsing and re-tokenising the lines, and a lost
-executor costs a re-read of that table rather than the whole lineage.  Each section is
-written as its own table under the output folder; the function returns them as one
-tagged table.
+executor costs a re-read of that table rather than the whole lineage.  All sections are
+written by one job, each as its own folder under ``<out_dir>/sections``; the function
+returns them as one tagged table.
 """
 
 from __future__ import annotations
@@ -80,8 +80,12 @@ def profile_report(spark: SparkSession, folder: str, out_dir: str | None = None,
         "group_ranking": ranking,
         "attribution": attribution,
     }
-    written = [write_table(_tag(name, df), f"{base}/{name}") for name, df in sections.items()]
-    report = written[0]
-    for df in written[1:]:
-        report = report.unionByName(df)
-    return report
+    # One job writes every section; partitioning by section gives each its own folder
+    # (``<out_dir>/sections/section=<name>``), readable as a table on its own.
+    tagged = [_tag(name, df) for name, df in sections.items()]
+    union = tagged[0]
+    for df in tagged[1:]:
+        union = union.unionByName(df)
+    union.write.mode("overwrite").partitionBy("section").parquet(base + "/sections")
+    written = spark.read.parquet(base + "/sections")
+    return written.select(*SECTION_SCHEMA)
