@@ -21,11 +21,24 @@ from cohort_text.functions.text import decode_entities, tokenize
 from cohort_text.operators.groups import assign_groups
 
 
+# The decode-and-tokenise expression over the ``text`` column, built once per Spark
+# context: it is a large expression (a 252-entry map literal, the token pattern and
+# several array lambdas) and building it costs hundreds of calls into the JVM.
+_TOKENS_OF_TEXT: dict = {}
+
+
+def _tokens_of_text(posts: DataFrame, preserve_case: bool):
+    sc = posts.sparkSession.sparkContext
+    key = (sc.applicationId, sc.startTime, preserve_case)
+    if key not in _TOKENS_OF_TEXT:
+        _TOKENS_OF_TEXT[key] = tokenize(decode_entities(F.col("text")), preserve_case)
+    return _TOKENS_OF_TEXT[key]
+
+
 def tokenize_posts(posts: DataFrame, preserve_case: bool = False) -> DataFrame:
     """Posts with their ordered ``tokens`` (entities decoded first); text is dropped."""
     cols = [c for c in posts.columns if c != "text"]
-    return posts.select(*cols, tokenize(decode_entities(F.col("text")), preserve_case)
-                        .alias("tokens"))
+    return posts.select(*cols, _tokens_of_text(posts, preserve_case).alias("tokens"))
 
 
 def token_positions(tokenized: DataFrame) -> DataFrame:
