@@ -219,6 +219,21 @@ def stream_hourly_hashtag_reach(spark: SparkSession, stream: DataFrame, work: st
     return u.join(p, keys).select("window_start", "hashtag", "n_users", "n_posts")
 
 
+def stream_late_lines(spark: SparkSession, stream: DataFrame, work: str) -> DataFrame:
+    """Per hourly window: lines dropped as received too late for the hourly jobs, and
+    the greatest delay (hours after the window closed) among them."""
+    late = _hourly(_classified(stream)).filter("is_late")
+    hours_after_close = (F.unix_timestamp("received_at") - F.unix_timestamp("window_start")
+                         - 3600) / 3600.0
+    report = late.groupBy("window_start").agg(
+        F.count(F.lit(1)).alias("n_late_lines"),
+        F.max(hours_after_close).alias("max_hours_after_close"))
+    log = KeyedChangeLog(os.path.join(work, "late"), ["window_start"])
+    _finish(_run(report, "update", log.write, os.path.join(work, "checkpoint")))
+    return log.current(spark, "window_start timestamp, n_late_lines bigint, "
+                              "max_hours_after_close double")
+
+
 # --- entry points over a folder of input tables ------------------------------------------
 
 def _work(spark: SparkSession, name: str, work: str | None) -> str:
@@ -264,3 +279,9 @@ def run_hourly_hashtag_reach(spark: SparkSession, folder: str,
     """Stream the folder's feed files into hourly hashtag reach."""
     return stream_hourly_hashtag_reach(spark, read_feed_stream(spark, folder),
                                        _work(spark, "stream_hourly_hashtag_reach", work))
+
+
+def run_late_lines(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Stream the folder's feed files into the per-window late-line report."""
+    return stream_late_lines(spark, read_feed_stream(spark, folder),
+                             _work(spark, "stream_late_lines", work))

@@ -128,6 +128,10 @@ def test_late_lines_reported(spark, staged, tmp_path):
         ws = created.astimezone(dt.timezone.utc).replace(minute=0, second=0, microsecond=0)
         expected += r["received_at"] > ws + dt.timedelta(hours=3)
     assert late.count() == expected
+    report = _restart(staged, lambda f, w: feed.run_late_lines(spark, f, w), str(tmp_path / "rep"))
+    rows = report.collect()
+    assert sum(r.n_late_lines for r in rows) == expected
+    assert all(r.max_hours_after_close > 2 for r in rows)
 
 
 def test_hourly_windows_match_brute_force(spark, staged, tmp_path):
