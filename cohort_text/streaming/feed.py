@@ -53,27 +53,54 @@ class KeyedChangeLog:
 
     ``write`` replaces the folder of one batch id, so a replayed batch overwrites its own
     earlier attempt.  ``current`` keeps, per key, the row of the latest batch.
+    ``compact`` writes the current table as a snapshot covering every batch so far;
+    later reads start from the newest snapshot and only the batches written after it,
+    so reading does not grow with the age of the stream.
     """
 
     def __init__(self, root: str, keys: list[str]):
         self.root = root
         self.keys = keys
+        self.snapshots = root.rstrip("/") + "_snapshots"
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         """Write one micro-batch's changed rows, replacing an earlier attempt of it."""
         batch.write.mode("overwrite").parquet(os.path.join(self.root, f"batch={batch_id:012d}"))
 
+    def _latest_snapshot(self, spark: SparkSession):
+        try:
+            snaps = spark.read.parquet(self.snapshots)
+        except AnalysisException:
+            return None, -1
+        upto = snaps.agg(F.max("upto")).first()[0]
+        return snaps.filter(F.col("upto") == upto).drop("upto"), upto
+
     def current(self, spark: SparkSession, schema: str) -> DataFrame:
         """The table as of the latest batch: the newest row per key."""
         try:
             log = spark.read.parquet(self.root)
         except AnalysisException:
             return spark.createDataFrame([], schema)
+        snapshot, upto = self._latest_snapshot(spark)
+        log = log.filter(F.col("batch") > upto)
         values = [c for c in log.columns if c not in self.keys and c != "batch"]
+        if snapshot is not None:
+            log = log.unionByName(snapshot.withColumn("batch", F.lit(upto).cast("long")))
         latest = log.groupBy(*self.keys).agg(
             F.max_by(F.struct(*values), F.col("batch")).alias("_v"))
         return latest.select(*self.keys, *[F.col("_v." + c).alias(c) for c in values])
 
+    def compact(self, spark: SparkSession, schema: str) -> None:
+        """Write the current table as a snapshot of every batch written so far."""
+        try:
+            upto = spark.read.parquet(self.root).agg(F.max("batch")).first()[0]
+        except AnalysisException:
+            return
+        if upto is None or upto <= self._latest_snapshot(spark)[1]:
+            return
+        self.current(spark, schema).write.mode("overwrite").parquet(
+            os.path.join(self.snapshots, f"upto={upto}"))
+
 
 def _run(query_df: DataFrame, mode: str, sink, checkpoint: str,
          available_now: bool = True) -> StreamingQuery:

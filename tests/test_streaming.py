@@ -142,3 +142,18 @@ def test_hourly_windows_match_brute_force(spark, staged, tmp_path):
     got = _restart(staged, lambda f, w: feed.run_hourly_hashtag_reach(spark, f, w),
                    str(tmp_path / "h"))
     assert {(r.window_start, r.hashtag): (r.n_users, r.n_posts) for r in got.collect()} == hashtags
+
+
+def test_change_log_compaction_keeps_the_table(spark, tmp_path):
+    # Made-up batches for the test: counts per key as an update-mode stream emits them.
+    log = feed.KeyedChangeLog(str(tmp_path / "t"), ["k"])
+    schema = "k string, n bigint"
+    log.write(spark.createDataFrame([("a", 1), ("b", 2)], schema), 0)
+    log.write(spark.createDataFrame([("a", 3)], schema), 1)
+    log.compact(spark, schema)
+    log.write(spark.createDataFrame([("b", 5), ("c", 1)], schema), 2)
+    got = {r.k: r.n for r in log.current(spark, schema).collect()}
+    assert got == {"a": 3, "b": 5, "c": 1}
+    log.compact(spark, schema)
+    log.write(spark.createDataFrame([("a", 4)], schema), 3)
+    assert {r.k: r.n for r in log.current(spark, schema).collect()} == {"a": 4, "b": 5, "c": 1}
