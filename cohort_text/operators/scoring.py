@@ -92,8 +92,8 @@ def keyword_reach_per_group(mentions: DataFrame, keywords: DataFrame) -> DataFra
     """Per (label, group): distinct users who used one of the label's keywords exactly."""
     kw = distinct_keywords(keywords).withColumnRenamed("keyword", "token")
     hits = mentions.join(broadcast_if_bounded(kw), "token")
-    return hits.groupBy("label", "group_id").agg(
-        F.count_distinct("user_id").alias("n_users"))
+    return (hits.select("label", "group_id", "user_id").distinct()
+            .groupBy("label", "group_id").agg(F.count(F.lit(1)).alias("n_users")))
 
 
 def hashtag_group_affinity(group_reach: DataFrame, min_users: int = 100,

@@ -62,9 +62,13 @@ def _post_token_rows(tokenized: DataFrame, keep) -> DataFrame:
         F.explode(F.filter(F.array_distinct("tokens"), keep)).alias("token"))
 
 
-def _users_and_posts(rows: DataFrame, key: str) -> DataFrame:
-    return rows.groupBy(key).agg(F.count_distinct("user_id").alias("n_users"),
-                                 F.count(F.lit(1)).alias("n_posts"))
+def users_and_posts(rows: DataFrame, *keys: str) -> DataFrame:
+    """Distinct authors and rows per key: rows are first reduced to one per (key,
+    author) with their count, then counted per key, which avoids the row expansion a
+    distinct count next to a plain count would need."""
+    per_author = rows.groupBy(*keys, "user_id").agg(F.count(F.lit(1)).alias("_n"))
+    return per_author.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_users"),
+                                         F.sum("_n").cast("bigint").alias("n_posts"))
 
 
 def prefixed_token_reach(tokenized: DataFrame, prefix: str, name: str) -> DataFrame:
@@ -73,7 +77,7 @@ def prefixed_token_reach(tokenized: DataFrame, prefix: str, name: str) -> DataFr
         return t.startswith(prefix) & (F.length(t) > 1)
 
     rows = _post_token_rows(tokenized, keep).withColumnRenamed("token", name)
-    return _users_and_posts(rows, name)
+    return users_and_posts(rows, name)
 
 
 URL_START = r"^[hH][tT][tT][pP][sS]?://"
@@ -87,7 +91,7 @@ def url_host_reach(tokenized: DataFrame) -> DataFrame:
         F.explode(F.array_distinct(F.transform(
             F.filter("tokens", lambda t: t.rlike(URL_START)),
             lambda t: F.lower(F.regexp_extract(t, HOST, 1))))).alias("host"))
-    return _users_and_posts(rows.filter(F.length("host") > 0), "host")
+    return users_and_posts(rows.filter(F.length("host") > 0), "host")
 
 
 def token_reach_by_language(tokenized_with_lang: DataFrame) -> DataFrame:
@@ -115,5 +119,5 @@ def keyword_volume_by_day(tokenized: DataFrame, keywords: DataFrame) -> DataFram
                             F.explode(F.array_distinct("tokens")).alias("token"))
     hits = rows.join(kw, "token").select(*POST_KEY, "user_id", "group_id", "day", "label") \
         .distinct()
-    return hits.groupBy("day", "label", "group_id").agg(
-        F.count(F.lit(1)).alias("n_posts"), F.count_distinct("user_id").alias("n_users"))
+    return users_and_posts(hits, "day", "label", "group_id") \
+        .select("day", "label", "group_id", "n_posts", "n_users")

@@ -208,9 +208,8 @@ def _details(c: Corpus) -> DataFrame:
 
 def posts_per_language(spark: SparkSession, folder: str) -> DataFrame:
     """Post lines and distinct authors per author language (null when not given)."""
-    d = _details(Corpus(spark, folder))
-    return d.groupBy(F.col("user_lang").alias("lang")).agg(
-        F.count(F.lit(1)).alias("n_posts"), F.count_distinct("user_id").alias("n_users"))
+    d = _details(Corpus(spark, folder)).select(F.col("user_lang").alias("lang"), "user_id")
+    return SO.users_and_posts(d, "lang").select("lang", "n_posts", "n_users")
 
 
 def retweet_share_per_group(spark: SparkSession, folder: str) -> DataFrame:
