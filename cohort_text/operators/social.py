@@ -45,9 +45,13 @@ def purge_deleted(posts: DataFrame, deleted_ids: DataFrame) -> DataFrame:
 def top_retweeted(grouped_details: DataFrame, k: int = 20) -> DataFrame:
     """Original posts retweeted by the most distinct users, with lines and groups."""
     rts = grouped_details.filter(F.col("original_id").isNotNull())
-    per_original = rts.groupBy("original_id").agg(
-        F.count_distinct("user_id").alias("n_retweeters"),
-        F.count(F.lit(1)).alias("n_lines"),
+    # One row per (original, retweeter) first; a retweeter has one group, so the groups
+    # reached are counted over those rows.
+    per_retweeter = rts.groupBy("original_id", "user_id", "group_id").agg(
+        F.count(F.lit(1)).alias("_n"))
+    per_original = per_retweeter.groupBy("original_id").agg(
+        F.count(F.lit(1)).alias("n_retweeters"),
+        F.sum("_n").cast("bigint").alias("n_lines"),
         F.count_distinct("group_id").alias("n_groups"))
     top = per_original.orderBy(F.desc("n_retweeters"), "original_id").limit(k)
     w = Window.orderBy(F.desc("n_retweeters"), "original_id")
