@@ -93,11 +93,17 @@ def group_token_reach(mentions: DataFrame) -> DataFrame:
 
 
 def group_vocabulary_size(mentions: DataFrame) -> DataFrame:
-    """Per group: distinct tokens and distinct users with at least one token."""
-    per_group_tokens = mentions.groupBy("group_id").agg(
-        F.count_distinct("token").alias("n_tokens"),
-        F.count_distinct("user_id").alias("n_users"))
-    return per_group_tokens
+    """Per group: distinct tokens and distinct users with at least one token.
+
+    Two reductions of the mention table (distinct tokens per group, distinct users per
+    group) joined on the group; each group is one row on both sides, and the mention
+    rows are never duplicated as a combined distinct count would do.
+    """
+    tokens = (mentions.select("group_id", "token").distinct()
+              .groupBy("group_id").agg(F.count(F.lit(1)).alias("n_tokens")))
+    users = (mentions.select("group_id", "user_id").distinct()
+             .groupBy("group_id").agg(F.count(F.lit(1)).alias("n_users")))
+    return tokens.join(users, "group_id").select("group_id", "n_tokens", "n_users")
 
 
 def top_tokens(frequent: DataFrame, k: int = 20) -> DataFrame:
