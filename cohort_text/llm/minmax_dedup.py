@@ -100,7 +100,8 @@ def near_duplicates(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) ->
         return with_columns(both, "distance double", _distances, inputs=("text_a", "text_b"),
                             drop=("text_a", "text_b")).withColumns({"reach_a": reach, "reach_b": reach})
 
-    groups = linked_groups(sets.select(F.explode("bands").alias("bucket"), "id"), compare)
+    groups = linked_groups(sets.select(F.explode("bands").alias("bucket"), "id", F.col("n_shingles").alias("sketch")),
+                           lambda m, n: F.least(m, n) >= F.greatest(m, n) * (min_similarity - 1e-12), compare)
     # Repeated ids can stand in several sets, which the smallest component then joins.
     named = sets.drop("bands").join(groups, "id", "left").select(*equal, F.coalesce("component", "id").alias("c"))
     return sketches.join(saved(named, "named"), equal, "left").select(

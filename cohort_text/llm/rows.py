@@ -19,7 +19,7 @@ from cohort_text.sources.tables import read_table, spread
 # Characters of text handled at once in one Python worker.
 SLICE_CHARS = 4_000_000
 # Most rows of a written table that are sent to every executor; beyond it joins shuffle.
-BROADCAST_ROWS = 500_000
+BROADCAST_ROWS = 1_000_000
 # Most distinct words whose hashes or weights one worker remembers.
 WORD_MEMORY = 1_000_000
 
