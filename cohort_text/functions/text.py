@@ -51,7 +51,7 @@ EMOTICON = (r"[<>]?" + _EYES + _NOSE + "?" + _MOUTH
             + "|" + _MOUTH + _NOSE + "?" + _EYES + r"[<>]?")
 TAG = r"<[^>]+>"
 MENTION = "@" + WORD + "+"
-HASHTAG = r"#+" + WORD + r"+[\p{L}\p{N}_'\-]*" + WORD + "+"
+HASHTAG = "#+" + WORD + r"[\p{L}\p{N}_'\-]*" + WORD
 COMPOUND = LETTER + LETTER_OR_INNER + "+" + LETTER
 NUMBER = r"[+\-]?" + DIGIT + r"+[,/.:\-]" + DIGIT + r"+[+\-]?"
 WORDS = WORD + "+"
@@ -86,9 +86,10 @@ def _entity_map() -> Column:
 
 
 def code_point_char(n: Column) -> Column:
-    """The one-character string for code point ``n``; NULL for surrogates or out of range."""
+    """The one-character string for code point ``n``; NULL for surrogates or out of range.
+    The decoder drops one leading byte-order mark, so one is put before every character."""
     ok = n.isNotNull() & (n <= MAX_CODE_POINT) & ~n.between(0xD800, 0xDFFF)
-    return F.when(ok, F.decode(F.unhex(F.lpad(F.hex(n), 8, "0")), "UTF-32"))
+    return F.when(ok, F.decode(F.unhex(F.concat(F.lit("0000FEFF"), F.lpad(F.hex(n), 8, "0"))), "UTF-32"))
 
 
 def decode_entities(text: Column) -> Column:

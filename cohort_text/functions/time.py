@@ -24,6 +24,4 @@ def utc_date(ts: Column) -> Column:
 
 def utc_hour_start(ts: Column) -> Column:
     """The instant at the start of the UTC hour holding ``ts``."""
-    zone = _session_zone()
-    trunc = F.date_trunc("hour", _as_utc_wall_clock(ts))
-    return trunc if zone in ("UTC", "Etc/UTC", "Z", "+00:00") else F.from_utc_timestamp(trunc, zone)
+    return F.timestamp_seconds(F.floor(F.unix_timestamp(ts) / 3600) * 3600)

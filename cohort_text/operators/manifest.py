@@ -1,7 +1,7 @@
 """Manifest handling: which capture files to read.
 
 A manifest is a hand-kept list of capture file paths.  Lines are stripped of surrounding
-white space and blank lines are skipped; a stripped path then selects the captured lines
+spaces, tabs, carriage returns and newlines, and blank lines are skipped; a stripped path then selects the captured lines
 of exactly that file (no globbing, case and characters matter).
 """
 
@@ -10,9 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohort_text.functions.text import WS
-
-_EDGE_SPACE = "^[" + WS + "]+|[" + WS + "]+$"
+_EDGE_SPACE = r"^[ \t\r\n]+|[ \t\r\n]+\z"
 
 
 def clean_paths(manifest: DataFrame) -> DataFrame:

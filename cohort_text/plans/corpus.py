@@ -1,8 +1,8 @@
 """Shared intermediates of the group text profile, built lazily from the input tables.
 
 A :class:`Corpus` wires the operators together the same way for every job, so that each
-job is a short composition and every job starts from the raw tables.  Nothing here runs
-an action; each property returns a lazy DataFrame.
+job is a short composition and every job starts from the raw tables.  Each property
+returns a lazy DataFrame; only the clean memberships are written at once.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from cohort_text.operators import ingest as I
 from cohort_text.operators import manifest as M
 from cohort_text.operators import scoring as S
 from cohort_text.operators import tokens as T
+from cohort_text.plans import storage
 from cohort_text.sources import tables
 
 MIN_USERS = 100
@@ -85,8 +86,13 @@ class Corpus:
 
     @property
     def memberships(self) -> DataFrame:
-        """Clean one-group-per-user memberships."""
-        return self._memo("members", lambda: G.load_memberships(self.user_groups))
+        """Clean one-group-per-user memberships, written once and read back.
+
+        Spark splits the partition of a prolific author in a join only if the other side
+        comes straight from a shuffled scan, not from an aggregation on the join key.
+        """
+        return self._memo("members", lambda: storage.write_table(
+            G.load_memberships(self.user_groups), storage.work_dir(self.spark, "memberships")))
 
     @property
     def grouped_posts(self) -> DataFrame:

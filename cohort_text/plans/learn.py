@@ -8,8 +8,7 @@
   emoticon are the labelled examples, and the emoticons themselves are removed from the
   features so that the model learns which words go with each mood.
 
-Features are token sets: a vocabulary of tokens shared by several training authors for
-the classifier, hashed token sets for clustering and sentiment.  Naive Bayes and k-means
+Features are hashed token sets, in which every token counts.  Naive Bayes and k-means
 train with distributed aggregations over the rows; only fitted models (bounded by the
 feature count) reach the driver.
 """
@@ -21,8 +20,7 @@ import logging
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import (IDF, CountVectorizer, HashingTF, IndexToString, Normalizer,
-                                StringIndexer)
+from pyspark.ml.feature import IDF, HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +33,6 @@ from cohort_text.plans.storage import checkpoint_root
 log = logging.getLogger(__name__)
 
 NUM_FEATURES = 1 << 18
-MIN_TRAIN_USERS = 3
 HOLDOUT_SUFFIX = "7"
 N_CLUSTERS = 7
 SEED = 7
@@ -76,22 +73,19 @@ def _fit_and_predict(spark: SparkSession, folder: str):
     labelled = vocab.join(c.memberships, "user_id", "left").checkpoint(eager=True)
     train = labelled.filter(F.col("group_id").isNotNull() & ~holdout_mask(F.col("user_id")))
 
-    indexer = StringIndexer(inputCol="group_label", outputCol="label", handleInvalid="keep")
-    # Tokens used by at least MIN_TRAIN_USERS training authors; the vocabulary is capped
-    # at NUM_FEATURES terms, which bounds the model shipped to every task.
-    tf = CountVectorizer(inputCol="tokens", outputCol="features", binary=True,
-                         minDF=MIN_TRAIN_USERS, vocabSize=NUM_FEATURES)
-    nb = NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial",
-                    smoothing=0.5)
-    model = Pipeline(stages=[indexer, tf, nb]).fit(
-        train.withColumn("group_label", F.col("group_id").cast("string")))
-    labels = model.stages[0].labelsArray[0]
-    to_group = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=labels)
-    scored = to_group.transform(model.transform(
-        labelled.withColumn("group_label", F.col("group_id").cast("string"))))
+    # Group numbers serve as class labels.  With fewer than two groups to learn from there
+    # is nothing to tell apart: everybody gets the one known group, or none.
+    known = [r.group_id for r in train.select("group_id").distinct().orderBy("group_id").limit(2).collect()]
+    if len(known) < 2:
+        scored = labelled.withColumn("prediction", F.lit(known[0] if known else None).cast("double"))
+    else:
+        tf = HashingTF(inputCol="tokens", outputCol="features", numFeatures=NUM_FEATURES, binary=True)
+        nb = NaiveBayes(featuresCol="features", labelCol="label", modelType="complement", smoothing=0.5)
+        model = Pipeline(stages=[tf, nb]).fit(train.withColumn("label", F.col("group_id").cast("double")))
+        scored = model.transform(labelled)
     predictions = scored.select(
         "user_id", "group_id",
-        F.col("predicted_label").cast("int").alias("predicted_group"),
+        F.col("prediction").cast("int").alias("predicted_group"),
         F.col("group_id").isNotNull().alias("is_member"))
 
     held = predictions.filter(F.col("is_member") & holdout_mask(F.col("user_id")))
@@ -116,7 +110,7 @@ def user_clustering(spark: SparkSession, folder: str, k: int = N_CLUSTERS) -> Da
     vocab = _vocabularies(c)
     pipeline = Pipeline(stages=[
         HashingTF(inputCol="tokens", outputCol="tf", numFeatures=NUM_FEATURES, binary=True),
-        IDF(inputCol="tf", outputCol="tfidf", minDocFreq=2),
+        IDF(inputCol="tf", outputCol="tfidf", minDocFreq=0),
         Normalizer(inputCol="tfidf", outputCol="features", p=2.0),
         KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=SEED, maxIter=30),
     ])
@@ -132,7 +126,8 @@ FROWN = r"^(?:[<>]?[:;=8][\-o*']?[(\[{/\\]|[)\]}/\\][\-o*']?[:;=8][<>]?)$"
 
 def sentiment_polarity(spark: SparkSession, folder: str) -> DataFrame:
     """Per group: posts, posts with a mood emoticon, mean polarity in [-1, 1] and the
-    share of posts scored positive."""
+    share of posts scored positive.  Without both smiling and frowning posts to learn from,
+    every post is neutral (0)."""
     c = Corpus(spark, folder)
     tok = c.tokenized
     smiles = F.size(F.filter("tokens", lambda t: t.rlike(SMILE)))
@@ -143,13 +138,14 @@ def sentiment_polarity(spark: SparkSession, folder: str) -> DataFrame:
                        smiles.alias("n_smile"), frowns.alias("n_frown")).checkpoint(eager=True)
     labelled = posts.filter(F.col("n_smile") != F.col("n_frown")).withColumn(
         "label", (F.col("n_smile") > F.col("n_frown")).cast("double"))
-    tf = HashingTF(inputCol="words", outputCol="features", numFeatures=NUM_FEATURES)
-    nb = NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial",
-                    smoothing=1.0)
-    model = Pipeline(stages=[tf, nb]).fit(labelled)
-    scored = model.transform(posts).select(
-        "user_id", "n_smile", "n_frown",
-        (2 * F.element_at(vector_to_array(F.col("probability")), 2) - 1).alias("polarity"))
+    polarity = F.lit(0.0)
+    if labelled.select("label").distinct().count() == 2:
+        tf = HashingTF(inputCol="words", outputCol="features", numFeatures=NUM_FEATURES)
+        nb = NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial",
+                        smoothing=1.0)
+        posts = Pipeline(stages=[tf, nb]).fit(labelled).transform(posts)
+        polarity = 2 * F.element_at(vector_to_array(F.col("probability")), 2) - 1
+    scored = posts.select("user_id", "n_smile", "n_frown", polarity.alias("polarity"))
     grouped = G.assign_groups(scored, c.memberships)
     return grouped.groupBy("group_id").agg(
         F.count(F.lit(1)).alias("n_posts"),

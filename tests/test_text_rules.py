@@ -25,6 +25,7 @@ TOKEN_CASES = [
     ("x &amp; &bogus;", ["x", "and", "&", "bogus", ";"]),
     ("&#72;i &#x48;", ["hi", "&", "#x48", ";"]),
     ("&#38;lt;3", ["<", "3"]),
+    ("x&#65279;y", ["x", "\ufeff", "y"]),
     ("", []),
     ("  \t\n ", []),
     ("RT @Ann_B: Hi :D", ["rt", "@ann_b", ":", "hi", ":d"]),
