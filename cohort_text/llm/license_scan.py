@@ -2,7 +2,7 @@
 
 Every rule is a regular expression behind a keyword, so a text meets only the rules whose
 keyword it holds.  Rules are ranked by how exact their wording is.  A detection that lies
-inside one of a higher rank is suppressed, as "GPL" inside a full "LGPL version 3" notice.
+inside one of the same or a higher rank is suppressed, as "GPL" inside a full "LGPL version 3" notice.
 All steps are built-in functions in one pass over the table, without a shuffle.
 """
 
@@ -128,7 +128,7 @@ def _detections(text: Column, rule: Column) -> Column:
 
 
 def _unsuppressed(found: Column) -> Column:
-    """Detections that lie in none of a higher rank.  They are visited by start, the longer
+    """Detections that lie in none of the same or a higher rank.  They are visited by start, the longer
     first, and each rank remembers how far its detections reach."""
     ranks = range(len(_RANKS))
     order = F.array_sort(F.transform(found, lambda d: F.struct(d["start"].alias("start"), (-d["stop"]).alias("back"), d["rank"].alias("rank"),
@@ -138,7 +138,7 @@ def _unsuppressed(found: Column) -> Column:
         stop = -d["back"]
         inside = F.lit(False)
         for r in ranks:
-            inside = inside | ((d["rank"] > r) & (state[f"r{r}"] >= stop))
+            inside = inside | ((d["rank"] >= r) & (state[f"r{r}"] >= stop))
         reach = [F.when(d["rank"] == r, F.greatest(state[f"r{r}"], stop)).otherwise(state[f"r{r}"]).alias(f"r{r}") for r in ranks]
         kept = F.struct(d["start"].alias("start"), stop.alias("stop"), d["rank"].alias("rank"), d["label"].alias("label"))
         return F.struct(*reach, F.when(inside, state["kept"]).otherwise(F.array_append(state["kept"], kept)).alias("kept"))
