@@ -4,6 +4,9 @@ A document is the set of its distinct five-word shingles.  Each hash permutation
 two signature values, the smallest and the greatest hash of the set, so half as many
 permutations are evaluated as in plain MinHash.  Bands of the signature put similar
 documents in common buckets; every link is confirmed on the full shingle sets.
+
+Copies that were each changed in many places share buckets without being links.  Such
+documents are compared only if they share one of their rarest shingles, which all links do.
 """
 
 from __future__ import annotations
@@ -75,6 +78,37 @@ def _distances():
     return compute
 
 
+def _shingles():
+    memory = WordHashes()
+    return lambda texts: ([shingle_set(text, memory).view(np.int64) for text in texts],)
+
+
+def sharing_rare_shingles(texts: DataFrame, min_similarity: float) -> DataFrame:
+    """Pairs ``(a, b)`` of ``texts(id, g, text)`` with different ``g``, among them all whose
+    similarity is at least ``min_similarity``.
+
+    Shingles are put in order, those of the fewest texts first.  Two similar sets have so
+    much in common that their first common shingle stands near the start of both; how
+    near follows from the sizes of the sets.
+    """
+    shingles = saved(with_columns(texts, "s array<long>", _shingles, drop=("text",))
+                     .select("id", "g", F.size("s").alias("n"), F.explode("s").alias("s")), "shingles")
+    common = saved(shingles.groupBy("s").agg(F.count(F.lit(1)).alias("held")).filter("held > 1"), "common")
+    ordered = shingles.join(common, "s").groupBy("id", "g", "n").agg(F.sort_array(F.collect_list(F.struct("held", "s"))).alias("c"))
+    # Shingles of one text only come before all others.
+    placed = ordered.select("id", "g", "n", (F.col("n") - F.size("c")).alias("alone"), F.posexplode("c")) \
+        .select("id", "g", "n", F.col("col.s").alias("s"), (F.col("n") - F.col("alone") - F.col("pos")).alias("left"))
+    # Of two equal sets' shingles, this share at least is common to both.
+    share = 2 * min_similarity / (1 + min_similarity) - 1e-9
+    first = saved(placed.filter(F.col("left") >= F.col("n") * (min_similarity - 1e-9)), "rare")
+    x = first.toDF("id_x", "g_x", "n_x", "s", "left_x")
+    y = first.filter(F.col("left") >= F.col("n") * share).toDF("id_y", "g_y", "n_y", "s", "left_y")
+    return x.join(y, "s").filter(
+        F.expr("g_x <> g_y and (n_x > n_y or n_x = n_y and id_x > id_y)")
+        & (F.least("left_x", "left_y") >= (F.col("n_x") + F.col("n_y")) * (share / 2))) \
+        .select(F.col("id_y").alias("a"), F.col("id_x").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """One row ``(doc_id, n_shingles, component_id, kept)`` per row of ``docs(doc_id, text)``.
 
@@ -100,8 +134,12 @@ def near_duplicates(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) ->
         return with_columns(both, "distance double", _distances, inputs=("text_a", "text_b"),
                             drop=("text_a", "text_b")).withColumns({"reach_a": reach, "reach_b": reach})
 
+    def remaining(items: DataFrame) -> DataFrame:
+        named = docs.join(small(saved(items, "items")).withColumnRenamed("id", "doc_id"), "doc_id").dropDuplicates(["doc_id"])
+        return sharing_rare_shingles(named.select(F.col("doc_id").alias("id"), "g", "text"), min_similarity)
+
     groups = linked_groups(sets.select(F.explode("bands").alias("bucket"), "id", F.col("n_shingles").alias("sketch")),
-                           lambda m, n: F.least(m, n) >= F.greatest(m, n) * (min_similarity - 1e-12), compare)
+                           lambda m, n: F.least(m, n) >= F.greatest(m, n) * (min_similarity - 1e-12), compare, remaining)
     # Repeated ids can stand in several sets, which the smallest component then joins.
     named = sets.drop("bands").join(groups, "id", "left").select(*equal, F.coalesce("component", "id").alias("c"))
     return sketches.join(saved(named, "named"), equal, "left").select(
