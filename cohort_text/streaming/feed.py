@@ -5,15 +5,16 @@ picked up as they land).  Every job keeps its progress in a checkpoint folder, s
 that is stopped and started again resumes where it left off, and writes through a sink
 that is idempotent per micro-batch, so a batch replayed after a failure is written once.
 
-Running aggregates use update mode into a :class:`KeyedChangeLog`: every micro-batch
-appends the rows whose aggregate changed, and the current table is the latest row per
-key.  Appends stay proportional to the batch, never to the whole table.
+Sums (posts per group, lines per post) are reduced within each micro-batch and appended;
+reading the table adds the batches up.  Other aggregates go into a :class:`KeyedChangeLog`:
+every micro-batch appends the rows whose aggregate changed, and the current table is the
+latest row per key.  Appends stay proportional to the batch, never to the whole table.
 
 Hourly windows are keyed by ``window_start`` (creation time truncated to the UTC hour).
 A line counts only when it was received at most 2 hours after its window closed; later
-lines are routed to a late-line report.  That rule depends only on the line itself, so
-results do not depend on how lines are split into micro-batches.  A watermark on the
-window start lets Spark drop de-duplication state of windows that can no longer change.
+lines go to a late-line report.  That rule depends only on the line itself.  Counted lines
+are stored by day of their window, and each micro-batch counts anew the windows that it
+adds to.  There is no watermark, so a post dated in the future can't close earlier windows.
 """
 
 from __future__ import annotations
@@ -29,14 +30,13 @@ from cohort_text.functions.time import utc_hour_start
 from cohort_text.operators import groups as G
 from cohort_text.operators import ingest as I
 from cohort_text.operators import tokens as T
+from cohort_text.plans.storage import work_dir, write_table
 from cohort_text.sources import tables
 
 FEED_SCHEMA = "source_file string, line_no bigint, received_at timestamp, value string"
 # A line may arrive up to this long after its hourly window closes.
 ALLOWED_LATENESS_HOURS = 2
-# Watermark delay on window starts: window length + allowed lateness + margin for
-# creation stamps slightly ahead of receipt.
-WATERMARK_DELAY = "6 hours"
+_DAY_SECONDS = 86_400
 
 
 def read_feed_stream(spark: SparkSession, folder: str, pattern: str = "feed_lines*.parquet",
@@ -48,55 +48,67 @@ def read_feed_stream(spark: SparkSession, folder: str, pattern: str = "feed_line
     return reader.parquet(os.path.join(folder, pattern))
 
 
-class KeyedChangeLog:
-    """A table maintained by appending each micro-batch's changed rows.
+class BatchTable:
+    """A table to which each micro-batch adds one folder.
 
     ``write`` replaces the folder of one batch id, so a replayed batch overwrites its own
-    earlier attempt.  ``current`` keeps, per key, the row of the latest batch.
-    ``compact`` writes the current table as a snapshot covering every batch so far;
-    later reads start from the newest snapshot and only the batches written after it,
-    so reading does not grow with the age of the stream.
+    earlier attempt.
     """
 
-    def __init__(self, root: str, keys: list[str]):
+    def __init__(self, root: str):
         self.root = root
+
+    def write(self, batch: DataFrame, batch_id: int, *partition_by: str) -> None:
+        """Write the rows of one micro-batch, replacing an earlier attempt of it."""
+        batch.write.mode("overwrite").partitionBy(*partition_by) \
+            .parquet(os.path.join(self.root, f"batch={batch_id:012d}"))
+
+    def read(self, spark: SparkSession, schema: str) -> DataFrame:
+        """All rows with the ``batch`` that wrote them; none before the first batch."""
+        return _table(spark, self.root, f"{schema}, batch bigint")
+
+
+def _table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+class KeyedChangeLog(BatchTable):
+    """A table maintained by appending each micro-batch's changed rows.
+
+    ``current`` keeps, per key, the row of the latest batch.  ``compact`` writes the
+    current table as a snapshot covering every batch so far; later reads start from the
+    newest snapshot and only the batches written after it, so reading does not grow with
+    the age of the stream.
+    """
+
+    def __init__(self, root: str, keys: list[str]):
+        super().__init__(root)
         self.keys = keys
         self.snapshots = root.rstrip("/") + "_snapshots"
 
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        """Write one micro-batch's changed rows, replacing an earlier attempt of it."""
-        batch.write.mode("overwrite").parquet(os.path.join(self.root, f"batch={batch_id:012d}"))
-
-    def _latest_snapshot(self, spark: SparkSession):
-        try:
-            snaps = spark.read.parquet(self.snapshots)
-        except AnalysisException:
-            return None, -1
-        upto = snaps.agg(F.max("upto")).first()[0]
-        return snaps.filter(F.col("upto") == upto).drop("upto"), upto
+    def _latest_snapshot(self, spark: SparkSession, schema: str) -> tuple[DataFrame, int]:
+        snapshots = _table(spark, self.snapshots, f"{schema}, upto bigint")
+        upto = snapshots.agg(F.coalesce(F.max("upto"), F.lit(-1))).first()[0]
+        return snapshots.filter(F.col("upto") == upto).withColumnRenamed("upto", "batch"), upto
 
     def current(self, spark: SparkSession, schema: str) -> DataFrame:
         """The table as of the latest batch: the newest row per key."""
-        try:
-            log = spark.read.parquet(self.root)
-        except AnalysisException:
-            return spark.createDataFrame([], schema)
-        snapshot, upto = self._latest_snapshot(spark)
-        log = log.filter(F.col("batch") > upto)
+        snapshot, upto = self._latest_snapshot(spark, schema)
+        log = self.read(spark, schema).filter(F.col("batch") > upto).unionByName(snapshot)
         values = [c for c in log.columns if c not in self.keys and c != "batch"]
-        if snapshot is not None:
-            log = log.unionByName(snapshot.withColumn("batch", F.lit(upto).cast("long")))
         latest = log.groupBy(*self.keys).agg(
             F.max_by(F.struct(*values), F.col("batch")).alias("_v"))
         return latest.select(*self.keys, *[F.col("_v." + c).alias(c) for c in values])
 
     def compact(self, spark: SparkSession, schema: str) -> None:
         """Write the current table as a snapshot of every batch written so far."""
-        try:
-            upto = spark.read.parquet(self.root).agg(F.max("batch")).first()[0]
-        except AnalysisException:
-            return
-        if upto is None or upto <= self._latest_snapshot(spark)[1]:
+        upto = self.read(spark, schema).agg(F.max("batch")).first()[0]
+        if upto is None or upto <= self._latest_snapshot(spark, schema)[1]:
             return
         self.current(spark, schema).write.mode("overwrite").parquet(
             os.path.join(self.snapshots, f"upto={upto}"))
@@ -127,11 +139,12 @@ def stream_posts_per_group(spark: SparkSession, stream: DataFrame, memberships:
                            work: str) -> DataFrame:
     """Running post-line counts per group; returns the current table after the run."""
     posts = _classified(stream).filter("is_post").select("user_id")
-    counts = G.assign_groups(posts, memberships).groupBy("group_id") \
-        .agg(F.count(F.lit(1)).alias("n_posts"))
-    log = KeyedChangeLog(os.path.join(work, "table"), ["group_id"])
-    _finish(_run(counts, "update", log.write, os.path.join(work, "checkpoint")))
-    return log.current(spark, "group_id int, n_posts bigint")
+    counts = BatchTable(os.path.join(work, "table"))
+    _finish(_run(posts, "append",
+                 lambda batch, i: counts.write(G.posts_per_group(batch, memberships), i),
+                 os.path.join(work, "checkpoint")))
+    return counts.read(spark, "group_id int, n_posts bigint").groupBy("group_id") \
+        .agg(F.sum("n_posts").alias("n_posts"))
 
 
 def stream_token_reach(spark: SparkSession, stream: DataFrame, work: str) -> DataFrame:
@@ -158,29 +171,39 @@ def stream_rejected_lines(spark: SparkSession, stream: DataFrame, work: str) ->
         .parquet(path)
 
 
+def _merged_posts(rows: DataFrame) -> DataFrame:
+    """One row per post id: its earliest received line and the sum of ``n_lines``."""
+    order = F.struct("received_at", "source_file", "line_no")
+    kept = [c for c in rows.columns if c not in ("post_id", "n_lines", "batch")]
+    return rows.groupBy("post_id").agg(F.min_by(F.struct(*kept), order).alias("_first"),
+                                       F.sum("n_lines").alias("n_lines")) \
+        .select("post_id", "_first.*", "n_lines")
+
+
 def stream_ingest_posts(spark: SparkSession, stream: DataFrame, work: str) -> DataFrame:
     """Posts keyed by post id, upserted as the feed streams in; lines without a usable
-    post or post id go to a quarantine stream."""
+    post or post id go to a quarantine stream.
+
+    Each batch stores one row per post id it holds; the table merges them.
+    """
     classified = _classified(stream)
-    details = I.post_details(classified)
-    keyed = details.filter(F.col("post_id").isNotNull())
-    order = F.struct("received_at", "source_file", "line_no")
-    posts = keyed.groupBy("post_id").agg(
-        F.min_by(F.struct("user_id", "text", "created_at"), order).alias("_first"),
-        F.min("received_at").alias("first_received_at"),
-        F.count(F.lit(1)).alias("n_lines"),
-    ).select("post_id", "_first.user_id", "_first.text", "_first.created_at",
-             "first_received_at", "n_lines")
+    keyed = I.post_details(classified).filter(F.col("post_id").isNotNull()).select(
+        "post_id", "received_at", "source_file", "line_no", "user_id", "text", "created_at",
+        F.lit(1).cast("bigint").alias("n_lines"))
     quarantine = classified.filter(~F.col("is_post") | F.col("post_id").isNull()).select(
         "source_file", "line_no", "value",
         F.coalesce(F.col("reason"), F.lit("missing_post_id")).alias("reason"))
-    log = KeyedChangeLog(os.path.join(work, "posts"), ["post_id"])
-    q_posts = _run(posts, "update", log.write, os.path.join(work, "checkpoint_posts"))
-    q_bad = _run(quarantine, "append", os.path.join(work, "quarantine"),
-                 os.path.join(work, "checkpoint_quarantine"))
-    _finish(q_posts, q_bad)
-    return log.current(spark, "post_id string, user_id string, text string, "
-                              "created_at timestamp, first_received_at timestamp, n_lines bigint")
+    posts = BatchTable(os.path.join(work, "posts"))
+    _finish(
+        _run(keyed, "append", lambda batch, i: posts.write(_merged_posts(batch), i),
+             os.path.join(work, "checkpoint_posts")),
+        _run(quarantine, "append", os.path.join(work, "quarantine"),
+             os.path.join(work, "checkpoint_quarantine")))
+    stored = posts.read(spark, "post_id string, received_at timestamp, source_file string, "
+                               "line_no bigint, user_id string, text string, "
+                               "created_at timestamp, n_lines bigint")
+    return _merged_posts(stored).select("post_id", "user_id", "text", "created_at",
+                                        F.col("received_at").alias("first_received_at"), "n_lines")
 
 
 def _hourly(classified: DataFrame) -> DataFrame:
@@ -194,56 +217,64 @@ def _hourly(classified: DataFrame) -> DataFrame:
                     (F.col("received_at") > deadline).alias("is_late"))
 
 
-def _distinct_count(rows: DataFrame, keys: list[str], item: str, name: str) -> DataFrame:
-    return (rows.withWatermark("window_start", WATERMARK_DELAY)
-            .dropDuplicates([*keys, item])
-            .groupBy(*keys).agg(F.count(F.lit(1)).alias(name)))
+def _count_windows(spark: SparkSession, rows: DataFrame, schema: str, keys: dict[str, str],
+                   work: str) -> DataFrame:
+    """Distinct posts and authors of the streamed ``rows`` per window and ``keys`` (name to
+    type); late rows are stored but not counted."""
+    lines = BatchTable(os.path.join(work, "lines"))
+    names = ["window_start", *keys]
+    log = KeyedChangeLog(os.path.join(work, "table"), names)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        day = F.floor(F.unix_timestamp("window_start") / _DAY_SECONDS).cast("int")
+        lines.write(batch.withColumn("window_day", day), batch_id, "window_day")
+        # Later batches exist only where this one is replayed; it must not count them.
+        stored = lines.read(batch.sparkSession, f"{schema}, window_day int") \
+            .filter((F.col("batch") <= batch_id) & ~F.col("is_late"))
+        window = ["window_day", "window_start"]
+        changed = stored.filter(F.col("batch") == batch_id).select(*window).distinct()
+        log.write(stored.join(changed, window, "left_semi").groupBy(*names).agg(
+            F.count_distinct("post_id").alias("n_posts"),
+            F.count_distinct("user_id").alias("n_users")), batch_id)
+
+    _finish(_run(rows, "append", add, os.path.join(work, "checkpoint")))
+    columns = ", ".join(f"{name} {kind}" for name, kind in keys.items())
+    return log.current(spark, f"window_start timestamp, {columns}, n_posts bigint, n_users bigint")
+
+
+_GROUP_LINES = ("source_file string, line_no bigint, post_id string, user_id string, "
+                "received_at timestamp, window_start timestamp, is_late boolean, group_id int")
 
 
 def stream_hourly_group_activity(spark: SparkSession, stream: DataFrame,
                                  memberships: DataFrame, work: str) -> DataFrame:
-    """Distinct posts and authors per (UTC creation hour, group); late lines dropped and
-    reported in ``<work>/late_lines``."""
-    hourly = _hourly(_classified(stream))
-    kept = G.assign_groups(hourly.filter(~F.col("is_late")), memberships)
-    keys = ["window_start", "group_id"]
-    posts_log = KeyedChangeLog(os.path.join(work, "posts"), keys)
-    users_log = KeyedChangeLog(os.path.join(work, "users"), keys)
-    late = hourly.filter("is_late").select("source_file", "line_no", "post_id", "window_start",
-                                           "received_at")
-    _finish(
-        _run(_distinct_count(kept, keys, "post_id", "n_posts"), "update", posts_log.write,
-             os.path.join(work, "checkpoint_posts")),
-        _run(_distinct_count(kept, keys, "user_id", "n_users"), "update", users_log.write,
-             os.path.join(work, "checkpoint_users")),
-        _run(late, "append", os.path.join(work, "late_lines"), os.path.join(work, "checkpoint_late")),
-    )
-    p = posts_log.current(spark, "window_start timestamp, group_id int, n_posts bigint")
-    u = users_log.current(spark, "window_start timestamp, group_id int, n_users bigint")
-    return p.join(u, keys).select("window_start", "group_id", "n_posts", "n_users")
+    """Distinct posts and authors per (UTC creation hour, group); late lines are dropped
+    and reported by :func:`late_lines`."""
+    rows = G.assign_groups(_hourly(_classified(stream)), memberships).select(
+        "source_file", "line_no", "post_id", "user_id", "received_at", "window_start",
+        "is_late", "group_id")
+    return _count_windows(spark, rows, _GROUP_LINES, {"group_id": "int"}, work) \
+        .select("window_start", "group_id", "n_posts", "n_users")
+
+
+def late_lines(spark: SparkSession, work: str) -> DataFrame:
+    """Lines that :func:`stream_hourly_group_activity` dropped as received too late."""
+    return BatchTable(os.path.join(work, "lines")).read(spark, _GROUP_LINES).filter("is_late") \
+        .select("source_file", "line_no", "post_id", "window_start", "received_at")
 
 
 def stream_hourly_hashtag_reach(spark: SparkSession, stream: DataFrame, work: str) -> DataFrame:
     """Distinct users and posts per (UTC creation hour, hashtag); late lines dropped."""
     hourly = _hourly(_classified(stream)).filter(~F.col("is_late"))
     tags = T.tokenize_posts(hourly.select("source_file", "line_no", "user_id", "text",
-                                          "post_id", "window_start")) \
-        .select("window_start", "user_id", "post_id",
+                                          "post_id", "window_start", "is_late")) \
+        .select("window_start", "user_id", "post_id", "is_late",
                 F.explode(F.filter(F.array_distinct("tokens"),
                                    lambda t: t.startswith("#") & (F.length(t) > 1)))
                 .alias("hashtag"))
-    keys = ["window_start", "hashtag"]
-    users_log = KeyedChangeLog(os.path.join(work, "users"), keys)
-    posts_log = KeyedChangeLog(os.path.join(work, "posts"), keys)
-    _finish(
-        _run(_distinct_count(tags, keys, "user_id", "n_users"), "update", users_log.write,
-             os.path.join(work, "checkpoint_users")),
-        _run(_distinct_count(tags, keys, "post_id", "n_posts"), "update", posts_log.write,
-             os.path.join(work, "checkpoint_posts")),
-    )
-    u = users_log.current(spark, "window_start timestamp, hashtag string, n_users bigint")
-    p = posts_log.current(spark, "window_start timestamp, hashtag string, n_posts bigint")
-    return u.join(p, keys).select("window_start", "hashtag", "n_users", "n_posts")
+    schema = "window_start timestamp, user_id string, post_id string, is_late boolean, hashtag string"
+    return _count_windows(spark, tags, schema, {"hashtag": "string"}, work) \
+        .select("window_start", "hashtag", "n_users", "n_posts")
 
 
 def stream_late_lines(spark: SparkSession, stream: DataFrame, work: str) -> DataFrame:
@@ -264,13 +295,18 @@ def stream_late_lines(spark: SparkSession, stream: DataFrame, work: str) -> Data
 # --- entry points over a folder of input tables ------------------------------------------
 
 def _work(spark: SparkSession, name: str, work: str | None) -> str:
-    from cohort_text.plans.storage import work_dir
     return work or work_dir(spark, name)
 
 
+def _members(spark: SparkSession, folder: str) -> DataFrame:
+    """Memberships, written once so that micro-batches don't build them again."""
+    return write_table(G.load_memberships(tables.user_groups(spark, folder)),
+                       work_dir(spark, "memberships"))
+
+
 def run_posts_per_group(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Stream the folder's feed files into running post counts per group."""
-    members = G.load_memberships(tables.user_groups(spark, folder))
+    members = _members(spark, folder)
     return stream_posts_per_group(spark, read_feed_stream(spark, folder), members,
                                   _work(spark, "stream_posts_per_group", work))
 
@@ -296,7 +332,7 @@ def run_ingest_posts(spark: SparkSession, folder: str, work: str | None = None)
 def run_hourly_group_activity(spark: SparkSession, folder: str,
                               work: str | None = None) -> DataFrame:
     """Stream the folder's feed files into hourly posts and authors per group."""
-    members = G.load_memberships(tables.user_groups(spark, folder))
+    members = _members(spark, folder)
     return stream_hourly_group_activity(spark, read_feed_stream(spark, folder), members,
                                         _work(spark, "stream_hourly_group_activity", work))
 

@@ -2,10 +2,12 @@
 
 import collections
 import datetime as dt
+import json
 import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import rules
 from conftest import data_dir
@@ -79,7 +81,6 @@ def _hourly_expected(folder):
             groups[r["user_id"]].add(r["group_id"])
     members = {u: next(iter(g)) for u, g in groups.items() if len(g) == 1}
     posts, users, tags_u, tags_p = (collections.defaultdict(set) for _ in range(4))
-    import json
     for r in lines:
         reason, uid, text = rules.line_kind(r["value"])
         if reason:
@@ -111,9 +112,8 @@ def _hourly_expected(folder):
 def test_late_lines_reported(spark, staged, tmp_path):
     work = str(tmp_path / "late")
     _restart(staged, lambda f, w: feed.run_hourly_group_activity(spark, f, w), work)
-    late = spark.read.parquet(os.path.join(work, "late_lines"))
+    late = feed.late_lines(spark, work)
     expected = 0
-    import json
     for r in pq.read_table(os.path.join(data_dir(SF), "feed_lines.parquet")).to_pylist():
         reason, _, _ = rules.line_kind(r["value"])
         if reason:
@@ -157,3 +157,30 @@ def test_change_log_compaction_keeps_the_table(spark, tmp_path):
     log.compact(spark, schema)
     log.write(spark.createDataFrame([("a", 4)], schema), 3)
     assert {r.k: r.n for r in log.current(spark, schema).collect()} == {"a": 4, "b": 5, "c": 1}
+
+
+def _post(post_id: str, created: str, received: str) -> tuple:
+    # A made-up post line for the test.
+    value = json.dumps({"id_str": post_id, "text": "#now", "created_at": created, "user": {"id_str": "u" + post_id}})
+    return "a.json", int(post_id), dt.datetime.fromisoformat(received + "+00:00"), value
+
+
+def test_a_post_from_the_future_closes_no_window(spark, tmp_path):
+    batches = [[_post("1", "Sun Mar 13 02:10:00 +0000 2016", "2016-03-13T02:11:00"),
+                _post("2", "Mon Mar 13 02:10:00 +0000 2017", "2016-03-13T02:12:00")],
+               [_post("3", "Sun Mar 13 02:30:00 +0000 2016", "2016-03-13T02:31:00"),
+                _post("1", "Sun Mar 13 02:10:00 +0000 2016", "2016-03-13T02:32:00"),
+                _post("4", "Sun Mar 13 02:30:00 +0000 2016", "2016-03-13T05:01:00")]]
+    members = spark.createDataFrame([("u1", 2), ("u3", 2)], "user_id string, group_id int")
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, feed.FEED_SCHEMA).coalesce(1).write.parquet(str(tmp_path / "in" / f"feed_lines-{i}.parquet"))
+        stream = feed.read_feed_stream(spark, str(tmp_path / "in"))
+        groups = feed.stream_hourly_group_activity(spark, stream, members, str(tmp_path / "groups"))
+        tags = feed.stream_hourly_hashtag_reach(spark, stream, str(tmp_path / "tags"))
+    hours = F.unix_timestamp("window_start").alias("s")
+    this, next_year = (int(dt.datetime(y, 3, 13, 2, tzinfo=dt.timezone.utc).timestamp()) for y in (2016, 2017))
+    assert {tuple(r) for r in groups.select(hours, "group_id", "n_posts", "n_users").collect()} == {
+        (this, 2, 2, 2), (next_year, 7, 1, 1)}
+    assert {tuple(r) for r in tags.select(hours, "hashtag", "n_users", "n_posts").collect()} == {
+        (this, "#now", 2, 2), (next_year, "#now", 1, 1)}
+    assert [r.post_id for r in feed.late_lines(spark, str(tmp_path / "groups")).collect()] == ["4"]
