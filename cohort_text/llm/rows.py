@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +17,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 from cohort_text.plans import storage
 from cohort_text.sources.tables import read_table, spread
 
-# Characters of text handled at once in one Python worker.
-SLICE_CHARS = 4_000_000
+# Bytes of text or items of lists that one Python worker turns into objects at once.
+SLICE_SIZE = 1_000_000
 # Most rows of a written table that are sent to every executor; beyond it joins shuffle.
 BROADCAST_ROWS = 1_000_000
 # Most distinct words whose hashes or weights one worker remembers.
@@ -41,15 +42,16 @@ def small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
 
-def _slices(batch: pa.RecordBatch, texts: list) -> Iterator[tuple[int, int]]:
-    start, size = 0, 0
-    for i, text in enumerate(texts):
-        size += len(text or "")
-        if size >= SLICE_CHARS:
-            yield start, i + 1
-            start, size = i + 1, 0
-    if start < len(texts):
-        yield start, len(texts)
+def _slices(column: pa.Array) -> Iterator[tuple[int, int]]:
+    """Ranges of rows of a text or list column with about ``SLICE_SIZE`` bytes or items each."""
+    length = pc.list_value_length if pa.types.is_list(column.type) else pc.binary_length
+    ends = np.cumsum(length(column).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    start = 0
+    while start < len(column):
+        before = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + SLICE_SIZE, "right")))
+        yield start, stop
+        start = stop
 
 
 def with_columns(df: DataFrame, fields: str, step: Callable[[], Callable],
@@ -71,9 +73,9 @@ def with_columns(df: DataFrame, fields: str, step: Callable[[], Callable],
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = step()
         for batch in batches:
-            read = [batch.column(width + i).to_pylist() for i in range(len(inputs))]
-            for a, b in _slices(batch, read[0]):
-                new = compute(*[column[a:b] for column in read])
+            read = [batch.column(width + i) for i in range(len(inputs))]
+            for a, b in _slices(read[0]):
+                new = compute(*[column.slice(a, b - a).to_pylist() for column in read])
                 arrays = [x if isinstance(x, pa.Array) else pa.array(x, type=kind)
                           for x, kind in zip(new, kinds, strict=True)]
                 yield pa.RecordBatch.from_arrays(
