@@ -155,8 +155,8 @@ def post_details(classified: DataFrame) -> DataFrame:
     """Posts of a classified line table with their typed details.
 
     Adds ``created_at`` (TIMESTAMP), ``user_lang``, ``screen_name``, ``name`` (strings or
-    NULL), ``is_retweet`` (``retweeted_status`` is an object) and ``original_id`` (the
-    retweeted post's ``id_str`` when a string).
+    NULL), ``is_retweet`` (``retweeted_status`` is an object), ``original_id`` and
+    ``original_author_id`` (``id_str`` of the retweeted post and of its author, when strings).
     """
     return line_details(classified.filter("is_post"))
 
@@ -174,6 +174,7 @@ def line_details(classified: DataFrame) -> DataFrame:
         _text_field(doc, lenient, "$.user.name").alias("name"),
         F.coalesce(J.is_object(doc, "$.retweeted_status"), F.lit(False)).alias("is_retweet"),
         _text_field(doc, lenient, "$.retweeted_status.id_str").alias("original_id"),
+        _text_field(doc, lenient, "$.retweeted_status.user.id_str").alias("original_author_id"),
     )
 
 

@@ -118,3 +118,21 @@ def affiliation(posts: DataFrame, memberships: DataFrame, keywords: DataFrame,
         relative_popularity(T.group_token_reach(mentions), min_users), k)
     matches = keyword_matches(ranking, keywords, exact=exact, default_group=default_group)
     return attribution(matches, keywords, default_group)
+
+
+def keyword_suggestions(user_tokens: DataFrame, frequent: DataFrame, keywords: DataFrame,
+                        k: int = 10) -> DataFrame:
+    """Per label, the k frequent tokens (other than its keywords) whose users most often use
+    the label too: ``score = log2(n_label_users / n_users)``, ties by token.
+
+    ``user_tokens`` has distinct (user_id, token) rows; ``frequent`` is (token, n_users).
+    """
+    kw = distinct_keywords(keywords).withColumnRenamed("keyword", "token")
+    users = user_tokens.join(kw, "token").select("label", "user_id").distinct()
+    both = user_tokens.join(frequent.select("token"), "token", "left_semi").join(users, "user_id") \
+        .groupBy("label", "token").agg(F.count(F.lit(1)).alias("n_label_users"))
+    scored = both.join(kw, ["label", "token"], "left_anti").join(frequent, "token") \
+        .withColumn("score", F.log2(F.col("n_label_users") / F.col("n_users")))
+    best = Window.partitionBy("label").orderBy(F.desc("score"), "token")
+    return scored.withColumn("rank", F.row_number().over(best).cast("int")).filter(F.col("rank") <= k) \
+        .select("label", "rank", "token", "n_label_users", "n_users", "score")

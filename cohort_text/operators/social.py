@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohort_text.functions.time import utc_date
+from cohort_text.operators.groups import assign_groups
 from cohort_text.operators.joins import broadcast_if_bounded
 from cohort_text.operators.scoring import distinct_keywords
 
@@ -42,17 +43,31 @@ def purge_deleted(posts: DataFrame, deleted_ids: DataFrame) -> DataFrame:
         .select("source_file", "line_no", "post_id", "user_id", "text")
 
 
-def top_retweeted(grouped_details: DataFrame, k: int = 20) -> DataFrame:
+def retweeters(details: DataFrame, memberships: DataFrame) -> DataFrame:
+    """One row per (original_id, user_id) among retweets: the retweeter's group, the
+    retweet lines and the least author id they name.  Lines are reduced before the join
+    with memberships."""
+    pairs = details.filter(F.col("original_id").isNotNull()).groupBy("original_id", "user_id").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.min("original_author_id").alias("author_id"))
+    return assign_groups(pairs, memberships)
+
+
+def retweet_reach_per_group(retweeters: DataFrame) -> DataFrame:
+    """Per original post and group: its author and the group's distinct retweeters."""
+    reach = retweeters.groupBy("original_id", "group_id").agg(
+        F.min("author_id").alias("author_id"), F.count(F.lit(1)).alias("n_retweeters"))
+    # An original has at most one row per group here.
+    author = F.min("author_id").over(Window.partitionBy("original_id"))
+    return reach.select("original_id", author.alias("author_id"), "group_id", "n_retweeters")
+
+
+def top_retweeted(retweeters: DataFrame, k: int = 20) -> DataFrame:
     """Original posts retweeted by the most distinct users, with lines and groups."""
-    rts = grouped_details.filter(F.col("original_id").isNotNull())
-    # One row per (original, retweeter) first; a retweeter has one group, so the groups
-    # reached are counted over those rows.
-    per_retweeter = rts.groupBy("original_id", "user_id", "group_id").agg(
-        F.count(F.lit(1)).alias("_n"))
-    per_original = per_retweeter.groupBy("original_id").agg(
-        F.count(F.lit(1)).alias("n_retweeters"),
-        F.sum("_n").cast("bigint").alias("n_lines"),
-        F.count_distinct("group_id").alias("n_groups"))
+    per_group = retweeters.groupBy("original_id", "group_id").agg(
+        F.count(F.lit(1)).alias("_users"), F.sum("n_lines").alias("_lines"))
+    per_original = per_group.groupBy("original_id").agg(
+        F.sum("_users").alias("n_retweeters"), F.sum("_lines").alias("n_lines"),
+        F.count(F.lit(1)).alias("n_groups"))
     top = per_original.orderBy(F.desc("n_retweeters"), "original_id").limit(k)
     w = Window.orderBy(F.desc("n_retweeters"), "original_id")
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "original_id",
@@ -114,14 +129,15 @@ def top_tokens_per_language(reach_by_lang: DataFrame, k: int = 10) -> DataFrame:
             .filter(F.col("rank") <= k).select("lang", "rank", "token", "n_users"))
 
 
-def keyword_volume_by_day(tokenized: DataFrame, keywords: DataFrame) -> DataFrame:
+def keyword_volume_by_day(tokenized: DataFrame, keywords: DataFrame,
+                          memberships: DataFrame) -> DataFrame:
     """Per (creation day, label, group): post lines using one of the label's keywords
-    as a token, and their distinct authors."""
+    as a token, and their distinct authors.  Lines are reduced to one row per author, day
+    and label before groups are attached."""
     kw = broadcast_if_bounded(distinct_keywords(keywords).withColumnRenamed("keyword", "token"))
-    rows = tokenized.select(*POST_KEY, "user_id", "group_id",
-                            utc_date(F.col("created_at")).alias("day"),
+    rows = tokenized.select(*POST_KEY, "user_id", utc_date(F.col("created_at")).alias("day"),
                             F.explode(F.array_distinct("tokens")).alias("token"))
-    hits = rows.join(kw, "token").select(*POST_KEY, "user_id", "group_id", "day", "label") \
-        .distinct()
-    return users_and_posts(hits, "day", "label", "group_id") \
-        .select("day", "label", "group_id", "n_posts", "n_users")
+    hits = rows.join(kw, "token").select(*POST_KEY, "user_id", "day", "label").distinct()
+    per_author = hits.groupBy("user_id", "day", "label").agg(F.count(F.lit(1)).alias("_n"))
+    return assign_groups(per_author, memberships).groupBy("day", "label", "group_id").agg(
+        F.sum("_n").alias("n_posts"), F.count(F.lit(1)).alias("n_users"))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohort_text.functions.text import decode_entities, tokenize
+from cohort_text.functions.time import utc_date
 from cohort_text.operators.groups import assign_groups
 
 
@@ -137,3 +138,23 @@ def token_postings(mentions: DataFrame) -> DataFrame:
     return (mentions.groupBy("token")
             .agg(F.array_sort(F.collect_list("user_id")).alias("user_ids"))
             .select("token", "user_ids", F.size("user_ids").cast("bigint").alias("n_users")))
+
+
+def trending_tokens(tokenized: DataFrame, frequent: DataFrame, k: int = 10) -> DataFrame:
+    """Per UTC creation day, the k frequent tokens with the greatest rise in users.
+
+    ``score = 7 * (n_users + 1) / (n_users_before + 7)`` sets the day's distinct users of a
+    token against the sum over the seven days before; ties by token.  Posts without a
+    readable creation time are left out.
+    """
+    used = tokenized.select(utc_date(F.col("created_at")).alias("day"), "user_id",
+                            F.explode(F.array_distinct("tokens")).alias("token")) \
+        .filter("day is not null").join(frequent.select("token"), "token", "left_semi").distinct()
+    daily = used.groupBy("day", "token").agg(F.count(F.lit(1)).alias("n_users"))
+    # A token has one row a day in this window.
+    week = Window.partitionBy("token").orderBy(F.unix_date("day")).rangeBetween(-7, -1)
+    scored = daily.withColumn("n_users_before", F.coalesce(F.sum("n_users").over(week), F.lit(0))) \
+        .withColumn("score", 7 * (F.col("n_users") + 1) / (F.col("n_users_before") + 7))
+    best = Window.partitionBy("day").orderBy(F.desc("score"), "token")
+    return scored.withColumn("rank", F.row_number().over(best).cast("int")).filter(F.col("rank") <= k) \
+        .select("day", "rank", "token", "n_users", "n_users_before", "score")

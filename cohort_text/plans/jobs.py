@@ -11,7 +11,7 @@ from __future__ import annotations
 import logging
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cohort_text.functions.text import decode_entities
@@ -138,10 +138,11 @@ def purge_deleted_posts(spark: SparkSession, folder: str,
     of removed post lines is logged and written next to it as ``removed_count``."""
     c = Corpus(spark, folder)
     base = out_dir or work_dir(spark, "purged_posts")
+    seen = Observation()
     posts = c.classified.filter("is_post").select(
-        "source_file", "line_no", "post_id", "user_id", "text")
+        "source_file", "line_no", "post_id", "user_id", "text").observe(seen, F.count(F.lit(1)).alias("n"))
     kept = write_table(SO.purge_deleted(posts, I.deleted_post_ids(c.lines)), base + "/posts")
-    removed = c.posts.count() - kept.count()
+    removed = seen.get["n"] - kept.count()
     log.info("purge removed %d post lines named by delete notices", removed)
     spark.createDataFrame([(removed,)], "n_removed bigint").write.mode("overwrite") \
         .parquet(base + "/removed_count")
@@ -240,7 +241,14 @@ def top_retweeted_posts(spark: SparkSession, folder: str, k: int = TOP_K) -> Dat
     """The k original posts retweeted by the most distinct users, with retweet lines and
     groups reached."""
     c = Corpus(spark, folder)
-    return SO.top_retweeted(G.assign_groups(_details(c), c.memberships), k)
+    return SO.top_retweeted(SO.retweeters(_details(c), c.memberships), k)
+
+
+def retweet_reach_per_group(spark: SparkSession, folder: str) -> DataFrame:
+    """Per original post and group: the original's author and how many distinct users of
+    the group retweeted it, to see which groups amplify which accounts."""
+    c = Corpus(spark, folder)
+    return SO.retweet_reach_per_group(SO.retweeters(_details(c), c.memberships))
 
 
 # --- text ------------------------------------------------------------------------------
@@ -421,9 +429,23 @@ def keyword_volume_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Per (creation day, keyword label, group): post lines using a keyword and their
     distinct authors."""
     c = Corpus(spark, folder)
-    d = G.assign_groups(_details(c), c.memberships)
-    tokenized = T.tokenize_posts(d.select(*POST_COLS, "group_id", "created_at"))
-    return SO.keyword_volume_by_day(tokenized, c.keywords)
+    tokenized = T.tokenize_posts(_details(c).select(*POST_COLS, "created_at"))
+    return SO.keyword_volume_by_day(tokenized, c.keywords, c.memberships)
+
+
+def keyword_suggestions(spark: SparkSession, folder: str, min_users: int = MIN_USERS,
+                        k: int = GROUP_K) -> DataFrame:
+    """Per keyword label, the k frequent tokens whose users most often use the label too."""
+    c = Corpus(spark, folder, min_users=min_users)
+    return S.keyword_suggestions(T.user_tokens(c.tokenized), c.frequent, c.keywords, k)
+
+
+def trending_tokens_by_day(spark: SparkSession, folder: str, min_users: int = MIN_USERS,
+                           k: int = GROUP_K) -> DataFrame:
+    """Per creation day, the k frequent tokens that gained most users over the week before."""
+    c = Corpus(spark, folder, min_users=min_users)
+    tokenized = T.tokenize_posts(_details(c).select(*POST_COLS, "created_at"))
+    return T.trending_tokens(tokenized, c.frequent, k)
 
 
 # --- approximate -----------------------------------------------------------------------
