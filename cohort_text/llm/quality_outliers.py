@@ -16,8 +16,9 @@ from cohort_text.llm.rows import saved, small
 # Share of a group's texts that the estimate rests on, and the factor that makes their
 # covariance that of all texts (chi-square distributions with 4 and 6 degrees of freedom).
 CORE_SHARE, CORE_FACTOR = 0.75, 1.487
-# Squared distance from which a text is rejected: a normal text exceeds it once in 10^9.
-MAX_DISTANCE = 48.0
+# Squared distance from which a text is rejected: a normal text exceeds it once in 1,000
+# (chi-square distribution with 4 degrees of freedom).
+MAX_DISTANCE = 18.467
 CONCENTRATION_STEPS = 3
 # Smaller groups are judged together with others of their language, or else of the table.
 MIN_GROUP_ROWS = 100
