@@ -1,8 +1,8 @@
 """Quality classifier for graded ratings.
 
-An ordinal (cumulative-link) regression: one weight per hashed trait of a text gives a
-single quality value, and ordered thresholds on it separate the grades.  It yields the
-expected grade of a text and the probability of reaching a given grade.
+An ordinal (cumulative-link) regression: one weight per hashed word or other trait of a
+text gives a single quality value, and ordered thresholds on it separate the grades.  It
+yields the expected grade of a text and the probability of reaching a given grade.
 """
 
 from __future__ import annotations
@@ -20,12 +20,19 @@ from pyspark.sql import functions as F
 
 from cohort_text.llm.rows import with_columns
 
-BUCKETS = 1 << 14
+# Hashed looks of words come first, then hashed words.
+LOOKS, WORDS = 1 << 14, 1 << 16
+BUCKETS = LOOKS + WORDS
+# A word has a weight if it stands in so many texts to learn from, and if their mean grade is
+# so many standard errors from that of all; others would only fit the texts they stand in.
+MIN_TEXTS, MIN_DEVIATION = 5, 3.5
 # Rated texts to learn from, at most.
 MAX_TRAINING_ROWS = 10_000
 KEEP_FROM = 0.5
 # How words look: small and capital letters, digits, other characters as they are.
 _LOOKS = bytes(97 if 97 <= b <= 122 or b >= 128 else 65 if 65 <= b <= 90 else 48 if 48 <= b <= 57 else b for b in range(256))
+# Words are runs of ASCII letters, digits and characters beyond ASCII.
+_WORD = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 
 
 class _Looks(dict):
@@ -33,22 +40,24 @@ class _Looks(dict):
         if len(self) >= 200_000:
             self.clear()
         short = re.sub(rb"(.)\1+", rb"\1\1", look)
-        value = self[look] = zlib.crc32(short) % BUCKETS
+        value = self[look] = zlib.crc32(short) % LOOKS
         return value
 
 
 def traits(text: str | None, looks: _Looks) -> dict[int, float]:
-    """Hashed traits of a text and the share of its words that show them: the look of a
-    word, and whether it repeats the word before."""
+    """Hashed traits of a text: each of its words, with value 1, and how many words in ten
+    have a certain look or repeat the word before."""
     raw = (text or "").encode("utf-8", "surrogatepass")
     words = raw.split()
     out: dict[int, float] = {}
     for look, n in Counter(raw.translate(_LOOKS).split()).items():
         at = looks[look]
-        out[at] = out.get(at, 0.0) + n / len(words)
+        out[at] = out.get(at, 0.0) + 10 * n / len(words)
     if repeats := sum(map(operator.eq, words, words[1:])):
-        at = zlib.crc32(b"repeated word") % BUCKETS
-        out[at] = out.get(at, 0.0) + repeats / len(words)
+        at = zlib.crc32(b"repeated word") % LOOKS
+        out[at] = out.get(at, 0.0) + 10 * repeats / len(words)
+    for word in set(raw.lower().translate(_WORD).split()):
+        out[LOOKS + zlib.crc32(word) % WORDS] = 1.0
     return out
 
 
@@ -72,6 +81,11 @@ def fit(rows: pd.DataFrame, steps: int = 300, rate: float = 0.3, decay: float =
     if len(grades) < 2:
         return model
     row, at, share = np.repeat(np.arange(n), rows["at"].map(len)), np.concatenate(rows["at"].to_numpy()).astype(int), np.concatenate(rows["share"].to_numpy())
+    held = np.bincount(at, minlength=BUCKETS)
+    deviation = np.abs(np.bincount(at, (y - y.mean())[row], BUCKETS)) / (y.std() * np.sqrt(held.clip(1)))
+    telling = (held >= MIN_TEXTS) & (deviation >= MIN_DEVIATION)
+    telling[:LOOKS] = True
+    row, at, share = (x[telling[at]] for x in (row, at, share))
     past, gaps = np.full(BUCKETS, 1e-8), np.full(len(grades) - 1, 1e-8)
     ends = np.arange(n)
     for _ in range(steps):
