@@ -11,6 +11,8 @@ documents are compared only if they share one of their rarest shingles, which al
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,13 +23,20 @@ from cohort_text.llm.shingles import mixed, shingle_set
 
 # Two sets are linked if their intersection is at least this share of their union.
 MIN_SIMILARITY = 0.85
-# 32 bands of 8 values (4 minima, 4 maxima) miss a pair of similarity 0.85 once in 25,000.
-BANDS, PERMUTATIONS_PER_BAND = 32, 4
+# A band has 8 values (4 minima, 4 maxima); there are so many bands that a pair of the least
+# similarity is missed once in 25,000: 32 for 0.85, 56 for 0.8.
+PERMUTATIONS_PER_BAND, MISSED = 4, 1 / 25_000
 _BLOCK = 1024
 
 
-def _permutations() -> tuple[np.ndarray, np.ndarray]:
-    draw = np.random.default_rng(1).integers(0, 2**64, (2, BANDS * PERMUTATIONS_PER_BAND, 1), np.uint64)
+def band_count(min_similarity: float) -> int:
+    """Number of bands that pairs of at least this similarity need."""
+    agree = min(min_similarity, 1 - 1e-9) ** (2 * PERMUTATIONS_PER_BAND)
+    return max(1, math.ceil(math.log(MISSED) / math.log1p(-agree)))
+
+
+def _permutations(bands: int) -> tuple[np.ndarray, np.ndarray]:
+    draw = np.random.default_rng(1).integers(0, 2**64, (2, bands * PERMUTATIONS_PER_BAND, 1), np.uint64)
     return draw[0] | np.uint64(1), draw[1]
 
 
@@ -40,15 +49,16 @@ def band_keys(shingles: np.ndarray, factors: np.ndarray, offsets: np.ndarray) ->
         hashes += offsets
         np.minimum(low, hashes.min(axis=1), out=low)
         np.maximum(high, hashes.max(axis=1), out=high)
-    values = mixed(np.concatenate([low.reshape(BANDS, -1), high.reshape(BANDS, -1)], axis=1))
-    key = np.arange(BANDS, dtype=np.uint64)
+    low, high = (x.reshape(-1, PERMUTATIONS_PER_BAND) for x in (low, high))
+    values = mixed(np.concatenate([low, high], axis=1))
+    key = np.arange(len(values), dtype=np.uint64)
     for column in values.T:
         key = mixed(key * np.uint64(31) + column)
     return key
 
 
-def _sketch():
-    memory, (factors, offsets) = WordHashes(), _permutations()
+def _sketch(bands: int):
+    memory, (factors, offsets) = WordHashes(), _permutations(bands)
 
     def compute(texts):
         counts, first, second, bands = [], [], [], []
@@ -119,8 +129,8 @@ def near_duplicates(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) ->
     component and is kept.  An empty table gives an empty result.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    sketches = saved(with_columns(docs, "n_shingles long, k1 long, k2 long, bands array<long>", _sketch,
-                                  drop=("text",)), "sketches")
+    sketches = saved(with_columns(docs, "n_shingles long, k1 long, k2 long, bands array<long>",
+                                  lambda: _sketch(band_count(min_similarity)), drop=("text",)), "sketches")
     some = sketches.filter("n_shingles > 0 and doc_id is not null")
     # Documents with equal sets go on as one.
     equal = ["n_shingles", "k1", "k2"]
