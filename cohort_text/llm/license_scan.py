@@ -1,13 +1,15 @@
 """License scan: ordered signature rules over whole texts.
 
-Every rule is a regular expression behind a keyword, so a text meets only the rules whose
-keyword it holds.  Rules are ranked by how exact their wording is.  A detection that lies
+Every rule is a regular expression behind keywords, of which each of its matches holds one,
+so a text meets only the rules of which it holds a keyword.  Rules are ranked by how exact their wording is.  A detection that lies
 inside one of the same or a higher rank is suppressed, as "GPL" inside a full "LGPL version 3" notice.
 All steps are built-in functions in one pass over the table, without a shuffle.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ _LETTER = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 # Phrases that always count, and their labels.
 PHRASES = (("mit license", "mit"), ("apache license", "apache"), ("general public license", "gpl"))
 
-# label | name of the license in a notice (regular expression) | keyword of the name | page of its text
+# label | name of the license in a notice (regular expression) | keywords, of which each such name holds one | page of its text
 _LICENSES = r"""
 0bsd | (?:zero-clause bsd|bsd zero clause) license | zero | opensource\.org/licenses?/0bsd
 afl-3.0 | academic free license,? (?:version|v\.?) ?3(?:\.0)? | academic | opensource\.org/licenses?/afl-3\.0
@@ -33,16 +35,16 @@ bsd-3-clause | (?:(?:new|modified|revised) bsd|(?:3|three)[- ]clause bsd|bsd (?:
 bsd-4-clause | (?:original bsd|(?:4|four)[- ]clause bsd|bsd (?:4|four)[- ]clause) license | bsd | directory\.fsf\.org/wiki/license:bsd-4-clause
 bsl-1.0 | boost software license,? (?:version |v\.?)?1\.0 | boost | boost\.org/license_1_0
 busl-1.1 | business source license,? (?:version |v\.?)?1\.1 | business | mariadb\.com/bsl11
-cc-by-3.0 | (?:cc[ -]by|(?:creative commons )?attribution)[ -]3\.0 | 3.0 | creativecommons\.org/licenses/by/3\.0
-cc-by-4.0 | (?:cc[ -]by|(?:creative commons )?attribution)[ -](?:4\.0|international) | cc | creativecommons\.org/licenses/by/4\.0
-cc-by-nc-3.0 | (?:cc[ -]by-nc|attribution-noncommercial)[ -]3\.0 | nc | creativecommons\.org/licenses/by-nc/3\.0
-cc-by-nc-4.0 | (?:cc[ -]by-nc|attribution-noncommercial)[ -]4\.0 | nc | creativecommons\.org/licenses/by-nc/4\.0
-cc-by-nc-nd-4.0 | (?:cc[ -]by-nc-nd|attribution-noncommercial-noderivatives)[ -]4\.0 | nc | creativecommons\.org/licenses/by-nc-nd/4\.0
-cc-by-nc-sa-4.0 | (?:cc[ -]by-nc-sa|attribution-noncommercial-sharealike)[ -]4\.0 | nc | creativecommons\.org/licenses/by-nc-sa/4\.0
-cc-by-nd-4.0 | (?:cc[ -]by-nd|attribution-noderivatives)[ -]4\.0 | nd | creativecommons\.org/licenses/by-nd/4\.0
-cc-by-sa-3.0 | (?:cc[ -]by-sa|attribution-sharealike)[ -]3\.0 | sa | creativecommons\.org/licenses/by-sa/3\.0
-cc-by-sa-4.0 | (?:cc[ -]by-sa|attribution-sharealike)[ -]4\.0 | sa | creativecommons\.org/licenses/by-sa/4\.0
-cc0-1.0 | (?:cc0(?: 1\.0)?|creative commons zero)(?: universal)?(?: license)? | cc0 | creativecommons\.org/publicdomain/zero/1\.0
+cc-by-3.0 | (?:cc[ -]by|(?:creative commons )?attribution)[ -]3\.0 | cc,attribution | creativecommons\.org/licenses/by/3\.0
+cc-by-4.0 | (?:cc[ -]by|(?:creative commons )?attribution)[ -](?:4\.0|international) | cc,attribution | creativecommons\.org/licenses/by/4\.0
+cc-by-nc-3.0 | (?:cc[ -]by-nc|attribution-noncommercial)[ -]3\.0 | by-nc,noncommercial | creativecommons\.org/licenses/by-nc/3\.0
+cc-by-nc-4.0 | (?:cc[ -]by-nc|attribution-noncommercial)[ -]4\.0 | by-nc,noncommercial | creativecommons\.org/licenses/by-nc/4\.0
+cc-by-nc-nd-4.0 | (?:cc[ -]by-nc-nd|attribution-noncommercial-noderivatives)[ -]4\.0 | by-nc,noncommercial | creativecommons\.org/licenses/by-nc-nd/4\.0
+cc-by-nc-sa-4.0 | (?:cc[ -]by-nc-sa|attribution-noncommercial-sharealike)[ -]4\.0 | by-nc,noncommercial | creativecommons\.org/licenses/by-nc-sa/4\.0
+cc-by-nd-4.0 | (?:cc[ -]by-nd|attribution-noderivatives)[ -]4\.0 | by-nd,noderivatives | creativecommons\.org/licenses/by-nd/4\.0
+cc-by-sa-3.0 | (?:cc[ -]by-sa|attribution-sharealike)[ -]3\.0 | by-sa,sharealike | creativecommons\.org/licenses/by-sa/3\.0
+cc-by-sa-4.0 | (?:cc[ -]by-sa|attribution-sharealike)[ -]4\.0 | by-sa,sharealike | creativecommons\.org/licenses/by-sa/4\.0
+cc0-1.0 | (?:cc0(?: 1\.0)?|creative commons zero)(?: universal)?(?: license)? | cc0,creative | creativecommons\.org/publicdomain/zero/1\.0
 cddl-1.0 | common development and distribution license(?:,? (?:version |v\.?)?1\.0)? | distribution | opensource\.org/licenses?/cddl-1\.0
 cecill-2.1 | cecill(?: free software)? license(?: agreement)?(?:,? (?:version |v\.?)?2\.1)? | cecill | cecill\.info
 cpl-1.0 | common public license(?:,? (?:version |v\.?)?1\.0)? | common | opensource\.org/licenses?/cpl1\.0
@@ -57,7 +59,7 @@ isc | isc license | isc | opensource\.org/licenses?/isc
 lgpl-2.1 | (?:gnu )?(?:lesser|library) general public license,? (?:version|v\.?) ?2(?:\.1)? | general | gnu\.org/licenses/(?:old-licenses/)?lgpl-2\.1
 lgpl-3.0 | (?:gnu )?lesser general public license,? (?:version|v\.?) ?3(?:\.0)? | lesser | gnu\.org/licenses/lgpl-3\.0
 lppl-1.3c | latex project public license(?:,? version 1\.3c?)? | latex | latex-project\.org/lppl
-mit | (?:mit|expat) license | mit | opensource\.org/licenses?/mit
+mit | (?:mit|expat) license | mit,expat | opensource\.org/licenses?/mit
 mpl-1.1 | mozilla public license,? (?:version|v\.?) ?1\.1 | mozilla | mozilla\.org/mpl/1\.1
 mpl-2.0 | mozilla public license,? (?:version|v\.?) ?2\.0 | mozilla | mozilla\.org/(?:en-us/)?mpl/2\.0
 ms-pl | microsoft public license | microsoft | opensource\.org/licenses?/ms-pl
@@ -71,7 +73,7 @@ php-3.01 | php license(?:,? version 3\.01)? | php | php\.net/license/3_01
 postgresql | postgresql licen[cs]e | postgresql | postgresql\.org/about/licence
 psf-2.0 | python software foundation license(?: version 2)? | python | docs\.python\.org/3/license
 sspl-1.0 | server side public license | server | mongodb\.com/licensing/server-side-public-license
-unlicense | (?:the unlicense|released into the public domain) | the | unlicense\.org
+unlicense | (?:the unlicense|released into the public domain) | unlicense,domain | unlicense\.org
 upl-1.0 | universal permissive license | universal | opensource\.org/licenses?/upl
 vim | vim license | vim | vimhelp\.org/uganda
 w3c | w3c software (?:notice and )?license | w3c | w3\.org/consortium/legal/copyright-software
@@ -84,27 +86,45 @@ zpl-2.1 | zope public license(?:,? \(?zpl\)?)?(?:,? version 2\.1)? | zope | open
 _RANKS = (("an SPDX tag", 1.0), ("the page of the license text", 0.95), ("a full name", 0.9), ("a family name", 0.6))
 # Families named without a version: label, expression, keyword.
 _FAMILIES = (
-    ("gpl", r"(?:gnu )?(?:general public license|gpl)", "gnu"), ("lgpl", r"(?:gnu )?(?:lesser general public license|lgpl)", "lgpl"),
-    ("agpl", r"(?:gnu )?(?:affero general public license|agpl)", "affero"), ("apache", r"apache (?:software )?license", "apache"),
+    ("gpl", r"(?:gnu )?general public license", "general"), ("gpl", r"(?:gnu )?gpl", "gpl"),
+    ("lgpl", r"(?:gnu )?lesser general public license", "lesser"), ("lgpl", r"(?:gnu )?lgpl", "lgpl"),
+    ("agpl", r"(?:gnu )?affero general public license", "affero"), ("agpl", r"(?:gnu )?agpl", "agpl"), ("apache", r"apache (?:software )?license", "apache"),
     ("bsd", r"bsd(?:-style)? license", "bsd"), ("creative-commons", r"creative commons", "creative"),
     ("mozilla", r"mozilla public license", "mozilla"), ("eclipse", r"eclipse public license", "eclipse"),
     ("proprietary", r"all rights reserved", "reserved"), ("proprietary", r"proprietary and confidential", "proprietary"),
     ("non-commercial", r"for non-?commercial (?:use|purposes) only", "commercial"),
     ("public-domain", r"(?:in|to) the public domain", "domain"))
-# A text without any of these (in small letters) meets no rule.
-_ANY = ("licen", "spdx", "creative", "cc", "reserved", "proprietary", "commercial", "public domain", "gpl", "mulan", "wtfpl.net",
-        "zlib.net", "cecill", "opendatacommons")
+def _words(name: str) -> str:
+    """The expression with any characters between words where it has a space."""
+    for space, gap in (("[ -]", _GAP + "{1,8}"), ("[- ]", _GAP + "{1,8}"), (" ?", _GAP + "{0,8}"), (" ", _GAP + "{1,8}")):
+        name = name.replace(space, gap)
+    return name
 
 
-def rules() -> list[tuple[int, str, str, str]]:
-    """All rules as (rank, label, keyword, regular expression)."""
+def rules() -> list[tuple[int, str, list[str], str]]:
+    """All rules as (rank, label, keywords, regular expression)."""
     out = []
     for line in _LICENSES.strip().splitlines():
         label, name, keyword, page = (part.strip() for part in line.split(" | "))
-        out += [(0, label, "spdx-license-identifier", rf"spdx-license-identifier:\s*{label.replace('.', chr(92) + '.')}(?:-only|-or-later)?\b"),
-                (1, label, page.split("\\.")[0].split("/")[0].strip("(?:"), rf"(?:https?://)?(?:www\.)?{page}"),
-                (2, label, keyword, rf"\b{name.replace(' ', _GAP + '{1,8}')}(?![0-9a-z])")]
-    return out + [(3, label, keyword, rf"\b{name.replace(' ', _GAP + '{1,8}')}\b") for label, name, keyword in _FAMILIES]
+        hosts = [p.split("/")[0].replace("\\.", ".") for p in page.removeprefix("(?:").removesuffix(")").split("|")]
+        out += [(0, label, ["spdx-license-identifier"], rf"spdx-license-identifier:\s*{label.replace('.', chr(92) + '.')}(?:-only|-or-later)?\b"),
+                (1, label, hosts, rf"(?:https?://)?(?:www\.)?{page}"),
+                (2, label, keyword.split(","), rf"\b{_words(name)}(?![0-9a-z])")]
+    return out + [(3, label, [keyword], rf"\b{_words(name)}\b") for label, name, keyword in _FAMILIES]
+
+
+def any_rule(table: list[tuple[int, str, list[str], str]]) -> list[str]:
+    """Pieces of text (in small letters) without all of which a text meets no rule: "licen" for the
+    rules whose every match holds it, the keywords of the others."""
+    pieces = {"licen"}
+    for _, _, keywords, pattern in table:
+        fixed, before = pattern, None
+        while fixed != before:
+            # Groups may be optional or hold alternatives.
+            fixed, before = re.sub(r"\(\?[:!][^()]*\)\??", "|", fixed), fixed
+        if "licen" not in fixed:
+            pieces.update(keywords)
+    return sorted(p for p in pieces if not any(q in p for q in pieces - {p}))
 
 
 def _phrase(phrase: str) -> str:
@@ -158,17 +178,18 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     """
     text, words = F.col("__text"), _LETTER + "+"
     any_phrase = "(?:" + "|".join(_phrase(p).removeprefix("(?i)") for p, _ in PHRASES) + ")"
-    table = F.array(*[F.struct(F.lit(rank).alias("rank"), F.lit(label).alias("label"), F.lit(keyword).alias("keyword"), F.lit(pattern).alias("pattern"))
-                      for rank, label, keyword, pattern in rules()])
+    known = rules()
+    table = F.array(*[F.struct(F.lit(rank).alias("rank"), F.lit(label).alias("label"), F.array(*map(F.lit, keywords)).alias("keywords"), F.lit(pattern).alias("pattern"))
+                      for rank, label, keywords, pattern in known])
     small = F.lower(text)
     gate = F.lit(False)
-    for keyword in _ANY:
-        gate = gate | F.contains(small, F.lit(keyword))
+    for piece in any_rule(known):
+        gate = gate | F.contains(small, F.lit(piece))
     none = F.array().cast("array<struct<start:int,stop:int,rank:int,label:string>>")
     read = docs.withColumn("__text", F.coalesce(F.col("text").cast("string"), F.lit(""))).withColumns({
         "n_words": F.regexp_count(text, F.lit(words)).cast("long"),
         "__small": F.when(gate, small)})
-    met = F.filter(table, lambda r: F.contains(F.col("__small"), r["keyword"]))
+    met = F.filter(table, lambda r: F.exists(r["keywords"], lambda k: F.contains(F.col("__small"), k)))
     read = read.withColumn("__found", F.when(F.col("__small").isNull(), none).otherwise(
         F.flatten(F.transform(met, lambda r: _detections(text, r)))))
     licensed = F.contains(F.col("__small"), F.lit("license"))
