@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohort_text.llm.rows import with_columns
+from cohort_text.llm.rows import collected, with_columns
 
 BUCKETS, DIMENSIONS = 1 << 15, 12
 SIZES = (2, 3, 4)
@@ -165,9 +165,9 @@ def train(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> Model | Non
     last = chosen.select("order").orderBy("order").limit(max_rows).agg(F.max("order")).first()[0]
     if last is None:
         return None
-    rows = with_columns(chosen.filter(F.col("order") <= last), "e array<struct<at array<int>, share array<double>>>", _examples,
+    rows = with_columns(chosen.filter(F.col("order") <= last), "e array<struct<at array<short>, share array<float>>>", _examples,
                         drop=("text", "order"))
-    found = rows.select("doc_id", "lang", F.explode("e").alias("e")).select("doc_id", "lang", "e.*").toPandas()
+    found = collected(rows.select("doc_id", "lang", F.explode("e").alias("e")).select("doc_id", "lang", "e.*"))
     return fit(found) if len(found) else None
 
 

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohort_text.llm.rows import with_columns
+from cohort_text.llm.rows import collected, with_columns
 
 # Hashed looks of words come first, then hashed words.
 LOOKS, WORDS = 1 << 14, 1 << 16
@@ -118,8 +118,8 @@ def train(rated: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> Model | None:
     chosen = rated.filter("text is not null and grade is not null").select(
         F.xxhash64("doc_id").alias("order"), F.col("text").cast("string").alias("text"), F.col("grade").cast("int").alias("grade"))
     last = chosen.select("order").orderBy("order").limit(max_rows).agg(F.max("order")).first()[0]
-    rows = with_columns(chosen.filter(F.col("order") <= F.lit(last)), "at array<int>, share array<double>", _training_traits,
-                        drop=("text", "order")).toPandas()
+    rows = collected(with_columns(chosen.filter(F.col("order") <= F.lit(last)), "at array<int>, share array<float>", _training_traits,
+                                  drop=("text", "order")))
     return fit(rows) if len(rows) else None
 
 

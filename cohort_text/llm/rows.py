@@ -6,6 +6,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -84,6 +85,21 @@ def with_columns(df: DataFrame, fields: str, step: Callable[[], Callable],
     return source.mapInArrow(run, schema)
 
 
+def collected(df: DataFrame) -> pd.DataFrame:
+    """``df``, of bounded size, on the driver; each list is a view into one flat array, so that
+    its items never become Python objects."""
+    table, columns = df.toArrow().combine_chunks(), {}
+    for name in table.column_names:
+        column = table[name]
+        if pa.types.is_list(column.type):
+            views = np.empty(len(column), object)
+            views[:] = [None if x.values is None else x.values.to_numpy(zero_copy_only=False) for x in column]
+            columns[name] = views
+        else:
+            columns[name] = column.to_pandas()
+    return pd.DataFrame(columns)
+
+
 class WordHashes(dict):
     """64-bit hashes of words (bytes), remembered up to ``WORD_MEMORY`` words."""
 

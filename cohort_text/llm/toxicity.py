@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohort_text.llm.rows import WORD_MEMORY, with_columns
+from cohort_text.llm.rows import WORD_MEMORY, collected, with_columns
 
 BUCKETS = 1 << 20
 # Labelled texts to learn from, at most.
@@ -98,7 +98,7 @@ def train(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> dict[int, f
     last = chosen.select("order").orderBy("order").limit(max_rows).agg(F.max("order")).first()[0]
     rows = with_columns(chosen.filter(F.col("order") <= F.lit(last)), "features array<int>, swapped array<int>",
                         _training_features, drop=("text", "order"))
-    return fit(rows.toPandas())
+    return fit(collected(rows))
 
 
 class _Words(dict):
