@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohort_text.llm import (decontaminate, language_id, license_scan, line_dedup, minmax_dedup, quality_grades, quality_outliers,
-                             sentencepiece_codec, toxicity, url_filter)
+                             sentencepiece_codec, source_mix, toxicity, url_filter)
 from cohort_text.llm.rows import documents
 from cohort_text.sources.tables import read_table, spread
 
@@ -88,3 +88,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's text without lines that repeat elsewhere."""
     return line_dedup.drop_repeated_lines(documents(spark, folder).select("doc_id", "text")).select("doc_id", "n_removed", "text")
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document a mix of all sources takes."""
+    return source_mix.mix(documents(spark, folder)).select("doc_id", "size", "source_size", "target", "taken", "copies", "spans")

@@ -85,6 +85,40 @@ def with_columns(df: DataFrame, fields: str, step: Callable[[], Callable],
     return source.mapInArrow(run, schema)
 
 
+def folded(df: DataFrame, key: str, order: str, inputs: tuple[str, ...], fields: str, start: Callable) -> DataFrame:
+    """One row ``(key, fields...)`` per ``key``, from its rows one by one in the given order.
+
+    ``start()`` returns an object with ``add(*inputs)`` and ``result()``, a tuple.  Rows are
+    sorted on disk where need be and stream past: a key's rows are never held in memory together.
+    """
+    source = df.select(key, order, *inputs).repartition(key).sortWithinPartitions(key, order)
+    schema = T.StructType([df.schema[key], *T.StructType.fromDDL(fields).fields])
+    kinds = [to_arrow_type(f.dataType) for f in schema]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, state, done = None, None, []
+
+        def out() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(c, type=kind) for c, kind in zip(zip(*done, strict=True), kinds, strict=True)],
+                                              names=schema.names)
+        for batch in batches:
+            for a, b in _slices(batch.column(2)):
+                for k, _, *values in zip(*[column.slice(a, b - a).to_pylist() for column in batch.columns], strict=True):
+                    if state is None or k != current:
+                        if state is not None:
+                            done.append((current, *state.result()))
+                        current, state = k, start()
+                    state.add(*values)
+                if done:
+                    yield out()
+                    done.clear()
+        if state is not None:
+            done.append((current, *state.result()))
+            yield out()
+
+    return source.mapInArrow(run, schema)
+
+
 def collected(df: DataFrame) -> pd.DataFrame:
     """``df``, of bounded size, on the driver; each list is a view into one flat array, so that
     its items never become Python objects."""
