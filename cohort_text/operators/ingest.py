@@ -156,7 +156,9 @@ def post_details(classified: DataFrame) -> DataFrame:
 
     Adds ``created_at`` (TIMESTAMP), ``user_lang``, ``screen_name``, ``name`` (strings or
     NULL), ``is_retweet`` (``retweeted_status`` is an object), ``original_id`` and
-    ``original_author_id`` (``id_str`` of the retweeted post and of its author, when strings).
+    ``original_author_id`` (``id_str`` of the retweeted post and of its author, when strings),
+    ``original_author_name`` (its ``screen_name``), ``original_created_at``, and ``reply_to_id`` and
+    ``reply_to_user_id``, the post and the account that the post answers.
     """
     return line_details(classified.filter("is_post"))
 
@@ -175,6 +177,10 @@ def line_details(classified: DataFrame) -> DataFrame:
         F.coalesce(J.is_object(doc, "$.retweeted_status"), F.lit(False)).alias("is_retweet"),
         _text_field(doc, lenient, "$.retweeted_status.id_str").alias("original_id"),
         _text_field(doc, lenient, "$.retweeted_status.user.id_str").alias("original_author_id"),
+        _text_field(doc, lenient, "$.retweeted_status.user.screen_name").alias("original_author_name"),
+        parse_created_at(_text_field(doc, lenient, "$.retweeted_status.created_at")).alias("original_created_at"),
+        _text_field(doc, lenient, "$.in_reply_to_status_id_str").alias("reply_to_id"),
+        _text_field(doc, lenient, "$.in_reply_to_user_id_str").alias("reply_to_user_id"),
     )
 
 

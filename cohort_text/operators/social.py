@@ -74,10 +74,10 @@ def top_retweeted(retweeters: DataFrame, k: int = 20) -> DataFrame:
                       "n_retweeters", "n_lines", "n_groups")
 
 
-def _post_token_rows(tokenized: DataFrame, keep) -> DataFrame:
-    """One row per post line and distinct kept token."""
+def _post_token_rows(tokenized: DataFrame, keep, *columns: str) -> DataFrame:
+    """One row per post line and distinct kept token, with further ``columns`` of the post."""
     return tokenized.select(
-        *POST_KEY, "user_id",
+        *POST_KEY, "user_id", *columns,
         F.explode(F.filter(F.array_distinct("tokens"), keep)).alias("token"))
 
 
@@ -141,3 +141,34 @@ def keyword_volume_by_day(tokenized: DataFrame, keywords: DataFrame,
     per_author = hits.groupBy("user_id", "day", "label").agg(F.count(F.lit(1)).alias("_n"))
     return assign_groups(per_author, memberships).groupBy("day", "label", "group_id").agg(
         F.sum("_n").alias("n_posts"), F.count(F.lit(1)).alias("n_users"))
+
+
+def mentions_of_posts(tokenized: DataFrame) -> DataFrame:
+    """One row per post line and distinct mention token, with the ``name`` after its ``@``."""
+    rows = _post_token_rows(tokenized, lambda t: t.startswith("@") & (F.length(t) > 1), "at")
+    return rows.select(*POST_KEY, "at", F.col("token").alias("mention"), F.lower(F.substring("token", 2, 1 << 20)).alias("name"))
+
+
+def shown_names(posts: DataFrame) -> DataFrame:
+    """``(name, at, account_id)``: names that posts show for their author and, in a retweet, for the
+    original's author.  Case doesn't matter in names."""
+    own = posts.select(F.lower("screen_name").alias("name"), "at", F.col("user_id").alias("account_id"))
+    quoted = posts.select(F.lower("original_author_name").alias("name"), "at", F.col("original_author_id").alias("account_id"))
+    return own.union(quoted).filter("name is not null and account_id is not null")
+
+
+def activity_totals(posts: DataFrame, memberships: DataFrame) -> DataFrame:
+    """``(level, day, group_id, lang, n_posts, n_users)`` from ``posts(user_id, day, lang)``: one row per
+    combination of values at each of the eight levels of subtotals; users are counted exactly.
+
+    Posts are first reduced to one row per author, day and language, and each level to one row per
+    author, so an author who posts every day still counts once a month.
+    """
+    parts = ["day", "group_id", "lang"]
+    per_author = assign_groups(posts.groupBy("user_id", "day", "lang").agg(F.count(F.lit(1)).alias("_n")), memberships)
+    levels = [[p for i, p in enumerate(parts) if level >> i & 1] for level in range(8)]
+    names = F.array(*[F.when(F.grouping(p) == 0, p) for p in parts])
+    users = per_author.groupingSets([[*level, "user_id"] for level in levels], *parts, "user_id").agg(
+        F.array_join(names, ",").alias("level"), F.sum("_n").alias("_n"))
+    return users.groupBy("level", *parts).agg(F.sum("_n").alias("n_posts"), F.count(F.lit(1)).alias("n_users")) \
+        .withColumn("level", F.when(F.col("level") == "", "all").otherwise(F.col("level"))).select("level", *parts, "n_posts", "n_users")

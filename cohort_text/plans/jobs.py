@@ -17,14 +17,17 @@ from pyspark.sql import functions as F
 from cohort_text.functions.text import decode_entities
 from cohort_text.functions.time import utc_date
 from cohort_text.operators import approx as A
+from cohort_text.operators import graphs as GR
 from cohort_text.operators import groups as G
 from cohort_text.operators import ingest as I
 from cohort_text.operators import manifest as M
 from cohort_text.operators import scoring as S
 from cohort_text.operators import social as SO
+from cohort_text.operators import timelines as TL
 from cohort_text.operators import tokens as T
 from cohort_text.plans.corpus import GROUP_K, MIN_USERS, TOP_K, Corpus
 from cohort_text.plans.storage import work_dir, write_table
+from cohort_text.sources import capture_files, tables
 
 log = logging.getLogger(__name__)
 
@@ -48,6 +51,16 @@ def manifest_scan(spark: SparkSession, folder: str, report_dir: str | None = Non
     return c.lines.select(*LINE_COLS)
 
 
+def read_capture_files(spark: SparkSession, folder: str, files_dir: str | None = None, report_dir: str | None = None) -> DataFrame:
+    """Numbered raw lines of the capture files that the manifest lists, read from ``files_dir`` (by
+    default ``folder`` itself).  Listed files that don't exist are written as a report table
+    (``report_dir``, by default under the checkpoint folder) and counted in the log."""
+    found, missing = capture_files.locate(tables.capture_manifest(spark, folder), files_dir or folder)
+    absent = write_table(missing, report_dir or work_dir(spark, "missing_capture_files"))
+    log.info("manifest lists %d files that don't exist", absent.count())
+    return capture_files.numbered_lines(found, files_dir or folder)
+
+
 def manifest_unmatched_paths(spark: SparkSession, folder: str) -> DataFrame:
     """Listed manifest paths that select no captured line."""
     c = Corpus(spark, folder)
@@ -448,6 +461,43 @@ def trending_tokens_by_day(spark: SparkSession, folder: str, min_users: int = MI
     return T.trending_tokens(tokenized, c.frequent, k)
 
 
+# --- conversations, influence and timelines --------------------------------------------
+
+def reply_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Conversations rebuilt from replies: posts, authors and author groups of each."""
+    c = Corpus(spark, folder)
+    posts = write_table(_details(c).filter("post_id is not null").select("post_id", "user_id", "reply_to_id").distinct(),
+                        work_dir(spark, "replying_posts"))
+    return GR.reply_conversations(posts.filter("reply_to_id is not null"), posts, c.memberships, G.DEFAULT_GROUP)
+
+
+def account_influence(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts scored by who retweets and answers them: links from influential accounts count for more."""
+    posts = _details(Corpus(spark, folder))
+    links = posts.select("user_id", F.explode(F.array("original_author_id", "reply_to_user_id")).alias("target_id"))
+    return GR.account_influence(links.filter("target_id is not null"))
+
+
+def posting_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each author's posts in bursts, which end after 30 idle minutes."""
+    return TL.posting_sessions(_details(Corpus(spark, folder)).select("user_id", "post_id", "created_at"))
+
+
+def mentioned_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every mention of a post with the account that bore the name when the post was written."""
+    posts = write_table(_details(Corpus(spark, folder)).filter("created_at is not null").select(
+        *POST_COLS, F.col("created_at").alias("at"), "screen_name", "original_author_name", "original_author_id"), work_dir(spark, "dated_posts"))
+    mentions = SO.mentions_of_posts(T.tokenize_posts(posts.select(*POST_COLS, "at")))
+    return TL.as_of(mentions, SO.shown_names(posts), "name", "account_id").select("source_file", "line_no", "mention", "account_id")
+
+
+def activity_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts and authors by day, group and language, with every subtotal."""
+    c = Corpus(spark, folder)
+    posts = _details(c).select("user_id", utc_date(F.col("created_at")).alias("day"), F.col("user_lang").alias("lang"))
+    return SO.activity_totals(posts, c.memberships)
+
+
 # --- approximate -----------------------------------------------------------------------
 
 def approx_unique_users(spark: SparkSession, folder: str) -> DataFrame:
