@@ -1,11 +1,13 @@
 """Run one job from the command line.
 
-    python -m cohort_text JOB FOLDER [--out DIR] [--show N]
+    python -m cohort_text JOB FOLDER [--out DIR] [--work DIR] [--show N]
     spark-submit --py-files cohort_text.zip -m cohort_text JOB FOLDER --out DIR
 
 JOB is a job name (``affiliation``, ``profile_report``, ``token_reach``, ``list`` to
 print them all); FOLDER holds the input tables.  With ``--out`` the result is written as
-Parquet (replacing earlier output), otherwise its first rows are printed.
+Parquet (replacing earlier output), otherwise its first rows are printed.  Jobs that keep
+tables, stores or progress of their own do so in ``--work``; run with the same folder again, they
+replace, extend or resume what is there.
 """
 
 from __future__ import annotations
@@ -42,6 +44,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job")
     parser.add_argument("folder", nargs="?")
     parser.add_argument("--out", help="write the result here as Parquet")
+    parser.add_argument("--work", help="folder for what the job itself keeps between runs")
     parser.add_argument("--show", type=int, default=20, help="rows to print without --out")
     args = parser.parse_args(argv)
 
@@ -52,7 +55,10 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in registry or not args.folder:
         parser.error(f"unknown job {args.job!r} or missing folder; try 'list'")
     spark = SparkSession.builder.appName(f"cohort_text {args.job}").getOrCreate()
-    result = registry[args.job](spark, args.folder)
+    kept_in = next((p for p in inspect.signature(registry[args.job]).parameters if p in ("work", "store_dir", "out_dir")), None)
+    if args.work and not kept_in:
+        parser.error(f"{args.job} keeps nothing between runs; leave out --work")
+    result = registry[args.job](spark, args.folder, **({kept_in: args.work} if args.work else {}))
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

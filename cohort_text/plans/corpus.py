@@ -112,8 +112,8 @@ class Corpus:
 
     @property
     def reach(self) -> DataFrame:
-        """Distinct users per token."""
-        return self._memo("reach", lambda: T.token_reach(self.mentions))
+        """Distinct users per token; groups play no part, so memberships aren't joined."""
+        return self._memo("reach", lambda: T.token_reach(T.user_tokens(self.tokenized)))
 
     @property
     def frequent(self) -> DataFrame:

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import logging
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +25,7 @@ from cohort_text.operators import social as SO
 from cohort_text.operators import timelines as TL
 from cohort_text.operators import tokens as T
 from cohort_text.plans.corpus import GROUP_K, MIN_USERS, TOP_K, Corpus
-from cohort_text.plans.storage import work_dir, write_table
+from cohort_text.plans.storage import lasting_dir, work_dir, write_table
 from cohort_text.sources import capture_files, tables
 
 log = logging.getLogger(__name__)
@@ -121,22 +120,15 @@ def ingest_posts(spark: SparkSession, folder: str, out_dir: str | None = None) -
     returns the posts table as written.
     """
     c = Corpus(spark, folder, use_manifest=True)
-    base = out_dir or work_dir(spark, "ingest")
-    # Both outputs come from one parse: the classified lines are kept (memory, then
-    # disk) for the two writes and released afterwards.
-    rows = I.line_details(c.classified).select(
+    base = out_dir or lasting_dir(spark, "ingest", folder)
+    # Both outputs come from one parse, which is written to shared storage first.
+    rows = write_table(I.line_details(c.classified).select(
         "source_file", "line_no", "value", "reason", "is_post", "post_id", "user_id", "text",
-        "created_at", "user_lang", "is_retweet", "received_at",
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_table(rows.filter(~F.col("is_post")).select(*LINE_COLS, "reason"),
-                    base + "/quarantine")
-        posts = rows.filter("is_post").select(
-            "source_file", "line_no", "post_id", "user_id", "text", "created_at",
-            "user_lang", "is_retweet", "received_at")
-        return write_table(posts, base + "/posts")
-    finally:
-        rows.unpersist()
+        "created_at", "user_lang", "is_retweet", "received_at"), work_dir(spark, "typed_lines"))
+    write_table(rows.filter(~F.col("is_post")).select(*LINE_COLS, "reason"), base + "/quarantine")
+    return write_table(rows.filter("is_post").select(
+        "source_file", "line_no", "post_id", "user_id", "text", "created_at",
+        "user_lang", "is_retweet", "received_at"), base + "/posts")
 
 
 def distinct_posts(spark: SparkSession, folder: str) -> DataFrame:
@@ -456,9 +448,10 @@ def keyword_suggestions(spark: SparkSession, folder: str, min_users: int = MIN_U
 def trending_tokens_by_day(spark: SparkSession, folder: str, min_users: int = MIN_USERS,
                            k: int = GROUP_K) -> DataFrame:
     """Per creation day, the k frequent tokens that gained most users over the week before."""
-    c = Corpus(spark, folder, min_users=min_users)
-    tokenized = T.tokenize_posts(_details(c).select(*POST_COLS, "created_at"))
-    return T.trending_tokens(tokenized, c.frequent, k)
+    tokenized = write_table(T.tokenize_posts(_details(Corpus(spark, folder)).select(*POST_COLS, "created_at")),
+                            work_dir(spark, "tokenized_posts"))
+    frequent = T.frequent_tokens(T.token_reach(T.user_tokens(tokenized)), min_users)
+    return T.trending_tokens(tokenized, frequent, k)
 
 
 # --- conversations, influence and timelines --------------------------------------------
@@ -529,7 +522,7 @@ def incremental_reach_update(spark: SparkSession, folder: str,
     so the second merge also shows that already applied dates are skipped."""
     from cohort_text.plans.incremental import ReachStore, batch_days
     c = Corpus(spark, folder)
-    store = ReachStore(spark, store_dir or work_dir(spark, "reach_store"))
+    store = ReachStore(spark, store_dir or lasting_dir(spark, "reach_store", folder))
     days = batch_days(c.raw_lines)
     store.apply(c.raw_lines, c.memberships, days[: len(days) // 2])
     store.apply(c.raw_lines, c.memberships)
@@ -542,7 +535,7 @@ def upsert_user_profiles(spark: SparkSession, folder: str,
     user dimension (earlier half of the dates first, then all dates)."""
     from cohort_text.plans.incremental import ProfileStore, batch_days
     c = Corpus(spark, folder)
-    store = ProfileStore(spark, store_dir or work_dir(spark, "profile_store"))
+    store = ProfileStore(spark, store_dir or lasting_dir(spark, "profile_store", folder))
     days = batch_days(c.raw_lines)
     store.apply(c.raw_lines, days[: len(days) // 2])
     store.apply(c.raw_lines)

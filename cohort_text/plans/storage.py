@@ -8,6 +8,7 @@ is a fresh local folder created and registered as the checkpoint folder.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -42,6 +43,13 @@ def work_dir(spark: SparkSession, name: str) -> str:
                         f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def lasting_dir(spark: SparkSession, name: str, folder: str) -> str:
+    """The folder that every run of one job over one input folder shares, under the checkpoint
+    folder: a later run replaces, extends or resumes what an earlier one left."""
+    place = hashlib.sha256(os.path.normpath(folder).encode()).hexdigest()[:12]
+    return os.path.join(checkpoint_root(spark), _WORK_SUBDIR, f"{name}-of-{place}")
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     """Write ``df`` as Parquet at ``path`` (replacing earlier output) and read it back."""
     df.write.mode(mode).parquet(path)

@@ -30,7 +30,7 @@ from cohort_text.functions.time import utc_hour_start
 from cohort_text.operators import groups as G
 from cohort_text.operators import ingest as I
 from cohort_text.operators import tokens as T
-from cohort_text.plans.storage import work_dir, write_table
+from cohort_text.plans.storage import lasting_dir, work_dir, write_table
 from cohort_text.sources import tables
 
 FEED_SCHEMA = "source_file string, line_no bigint, received_at timestamp, value string"
@@ -294,8 +294,9 @@ def stream_late_lines(spark: SparkSession, stream: DataFrame, work: str) -> Data
 
 # --- entry points over a folder of input tables ------------------------------------------
 
-def _work(spark: SparkSession, name: str, work: str | None) -> str:
-    return work or work_dir(spark, name)
+def _work(spark: SparkSession, name: str, folder: str, work: str | None) -> str:
+    """Where a stream keeps its progress and results; by default runs over one folder share it."""
+    return work or lasting_dir(spark, name, folder)
 
 
 def _members(spark: SparkSession, folder: str) -> DataFrame:
@@ -308,25 +309,25 @@ def run_posts_per_group(spark: SparkSession, folder: str, work: str | None = Non
     """Stream the folder's feed files into running post counts per group."""
     members = _members(spark, folder)
     return stream_posts_per_group(spark, read_feed_stream(spark, folder), members,
-                                  _work(spark, "stream_posts_per_group", work))
+                                  _work(spark, "stream_posts_per_group", folder, work))
 
 
 def run_token_reach(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Stream the folder's feed files into running token reach."""
     return stream_token_reach(spark, read_feed_stream(spark, folder),
-                              _work(spark, "stream_token_reach", work))
+                              _work(spark, "stream_token_reach", folder, work))
 
 
 def run_rejected_lines(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Stream the folder's feed files into the quarantine table."""
     return stream_rejected_lines(spark, read_feed_stream(spark, folder),
-                                 _work(spark, "stream_rejected_lines", work))
+                                 _work(spark, "stream_rejected_lines", folder, work))
 
 
 def run_ingest_posts(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Stream the folder's feed files into the posts table keyed by post id."""
     return stream_ingest_posts(spark, read_feed_stream(spark, folder),
-                               _work(spark, "stream_ingest_posts", work))
+                               _work(spark, "stream_ingest_posts", folder, work))
 
 
 def run_hourly_group_activity(spark: SparkSession, folder: str,
@@ -334,17 +335,17 @@ def run_hourly_group_activity(spark: SparkSession, folder: str,
     """Stream the folder's feed files into hourly posts and authors per group."""
     members = _members(spark, folder)
     return stream_hourly_group_activity(spark, read_feed_stream(spark, folder), members,
-                                        _work(spark, "stream_hourly_group_activity", work))
+                                        _work(spark, "stream_hourly_group_activity", folder, work))
 
 
 def run_hourly_hashtag_reach(spark: SparkSession, folder: str,
                              work: str | None = None) -> DataFrame:
     """Stream the folder's feed files into hourly hashtag reach."""
     return stream_hourly_hashtag_reach(spark, read_feed_stream(spark, folder),
-                                       _work(spark, "stream_hourly_hashtag_reach", work))
+                                       _work(spark, "stream_hourly_hashtag_reach", folder, work))
 
 
 def run_late_lines(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Stream the folder's feed files into the per-window late-line report."""
     return stream_late_lines(spark, read_feed_stream(spark, folder),
-                             _work(spark, "stream_late_lines", work))
+                             _work(spark, "stream_late_lines", folder, work))
