@@ -20,7 +20,7 @@ CORE_SHARE, CORE_FACTOR = 0.75, 1.487
 # (chi-square distribution with 4 degrees of freedom).
 MAX_DISTANCE = 18.467
 CONCENTRATION_STEPS = 3
-# Smaller groups are judged together with others of their language, or else of the table.
+# Texts of smaller groups are judged by the estimate of their whole language, or else of the table.
 MIN_GROUP_ROWS = 100
 # Variation that is always allowed for, per statistic.
 STATISTICS = {"s0": 0.4, "s1": 0.3, "s2": 0.15, "s3": 0.1}
@@ -104,8 +104,9 @@ def judge_quality(docs: DataFrame) -> DataFrame:
 
     ``base_failed`` marks texts of under 50 words or with over half of the words in repeated
     windows.  Others are kept unless their squared ``distance`` exceeds ``MAX_DISTANCE``.
-    Null languages and sources form groups like any value.  Where fewer than
-    ``MIN_GROUP_ROWS`` texts are left to pool, the distance is null and the text is kept.
+    Null languages and sources form groups like any value.  Texts of a group with fewer than
+    ``MIN_GROUP_ROWS`` sound ones are judged by the estimate of their whole language, and those of
+    a language with fewer by that of the whole table, so every text gets a distance.
     """
     counted = with_statistics(docs.select("doc_id", "text", F.col("lang").cast("string").alias("lang"), F.col("source").cast("string").alias("source"))) \
         .drop("text").withColumn("base_failed", F.expr("n_words < 50 or 100 * n_repeat_words > 50 * n_words"))
@@ -115,15 +116,18 @@ def judge_quality(docs: DataFrame) -> DataFrame:
         "s3": F.col("n_repeat_words") / F.greatest("n_words", F.lit(1))}), "statistics")
     sound = counted.filter("not base_failed")
     cells = saved(sound.groupBy("lang", "source").count(), "cells")
-    few = F.col("count") < MIN_GROUP_ROWS
-    pools = cells.filter(few).groupBy("lang").agg((F.sum("count") >= MIN_GROUP_ROWS).alias("pooled")).withColumnRenamed("lang", "l")
-    named = saved(cells.join(pools, F.col("lang").eqNullSafe(F.col("l")), "left").select(
+    # The estimate that each group is judged by: its own, its language's or the table's.
+    language, own = F.to_json(F.struct("lang")), F.to_json(F.struct("lang", "source"))
+    speakers = cells.groupBy("lang").agg(F.sum("count").alias("speakers")).withColumnRenamed("lang", "l")
+    named = saved(counted.select("lang", "source").distinct().join(cells.toDF("cl", "cs", "count"), F.col("lang").eqNullSafe(F.col("cl")) & F.col("source").eqNullSafe(F.col("cs")), "left")
+                  .join(speakers, F.col("lang").eqNullSafe(F.col("l")), "left").select(
         F.col("lang").alias("l"), F.col("source").alias("s"),
-        F.when(~few, F.to_json(F.struct("lang", "source"))).when(F.col("pooled"), F.to_json(F.struct("lang"))).otherwise("all").alias("g")), "groups")
-    placed = counted.join(small(named), F.col("lang").eqNullSafe(F.col("l")) & F.col("source").eqNullSafe(F.col("s")), "left")
-    vectors = placed.filter("not base_failed").select("g", *STATISTICS)
-    enough = vectors.groupBy("g").count().filter(F.col("count") >= MIN_GROUP_ROWS).select("g")
-    scatter = robust_scatter(vectors.join(small(saved(enough, "enough")), "g", "left_semi"))
+        F.when(F.col("count") >= MIN_GROUP_ROWS, own).when(F.col("speakers") >= MIN_GROUP_ROWS, language).otherwise("all").alias("g")), "groups")
+    placed = counted.join(small(named), F.col("lang").eqNullSafe(F.col("l")) & F.col("source").eqNullSafe(F.col("s")))
+    # A text adds to each estimate that some group needs; most often that is its own group's only.
+    wanted = saved(named.select("g").distinct(), "wanted")
+    vectors = sound.select(F.explode(F.array(own, language, F.lit("all"))).alias("g"), *STATISTICS).join(small(wanted), "g")
+    scatter = robust_scatter(vectors)
     return placed.join(small(scatter), "g", "left").withColumn("distance", _distance(list(STATISTICS))).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "distance",
         (~F.col("base_failed") & F.coalesce(F.col("distance") <= MAX_DISTANCE, F.lit(True))).alias("kept"))

@@ -2,7 +2,8 @@
 
 One Aho-Corasick automaton finds all terms of the vocabulary in a URL at once.  A term
 counts only as a whole word, so "essex" holds no "sex".  Each distinct term adds its
-weight once: a strict term rejects the URL by itself, a soft one only together with others.
+weight once, whatever its forms: a strict term rejects the URL by itself, a soft one only
+together with others.
 """
 
 from __future__ import annotations
@@ -16,13 +17,16 @@ from cohort_text.llm.rows import with_columns
 # (host, path, verdict): a rule holds for the host and its subdomains.
 RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"),
          ("example.com", "/de/", "block"), ("org", "/fr/", "allow"))
-STRICT = ("porn", "porno", "xxx", "hentai", "escort", "escorts", "camgirls", "milf", "nsfw", "adult-x", "x-rated",
-          "sexcam", "sexshop", "casino", "casinos", "viagra", "cialis", "warez", "keygen", "phishing", "spam",
-          "payday-loan", "payday-loans", "sportsbook", "slot-machine", "buy-followers")
-SOFT = ("adult", "sex", "sexy", "nude", "naked", "webcam", "dating", "singles", "hot", "bet", "bets", "betting", "poker",
-        "slots", "bonus", "jackpot", "win", "winner", "free", "cheap", "pills", "pharmacy", "loan", "loans", "crypto",
-        "crack", "torrent", "cracked", "discount", "replica", "farm", "prize", "download")
-REJECT_AT, SOFT_WEIGHT = 1.0, 0.5
+# Forms of one word stand together and count once.  A strict term rejects a URL by itself.
+STRICT = ("porn porno pornos", "xxx", "hentai", "escort escorts", "camgirl camgirls", "milf milfs", "nsfw", "adult-x", "x-rated", "sexcam sexcams",
+          "sexshop", "casino casinos", "viagra", "cialis", "warez", "keygen keygens", "payday-loan payday-loans", "sportsbook sportsbooks",
+          "slot-machine slot-machines", "buy-followers")
+# Two of these reject a URL, or one of them with one of the weaker terms that advertisements use.
+SOFT = ("sex sexy", "nude nudes naked", "webcam webcams", "bet bets betting", "poker", "jackpot jackpots", "pill pills", "torrent torrents",
+        "crack cracked cracks", "replica replicas", "adult adults", "slots")
+FAINT = ("free", "cheap", "hot", "dating singles", "bonus bonuses", "win winner winners", "prize prizes", "discount discounts", "loan loans", "crypto",
+         "pharmacy", "download downloads")
+REJECT_AT, SOFT_WEIGHT, FAINT_WEIGHT = 1.0, 0.75, 0.25
 
 
 def host_of(url: Column) -> Column:
@@ -38,17 +42,18 @@ def path_of(url: Column) -> Column:
 
 def _vocabulary():
     terms = ahocorasick.Automaton()
-    for words, weight in ((SOFT, SOFT_WEIGHT), (STRICT, REJECT_AT)):
-        for word in words:
-            terms.add_word(word, (word, weight))
+    for entries, weight in ((FAINT, FAINT_WEIGHT), (SOFT, SOFT_WEIGHT), (STRICT, REJECT_AT)):
+        for entry in entries:
+            for word in entry.split():
+                terms.add_word(word, (word, entry, weight))
     terms.make_automaton()
 
     def weigh(url: str | None) -> float:
         text, found = (url or "").lower(), {}
-        for end, (word, weight) in terms.iter(text):
+        for end, (word, entry, weight) in terms.iter(text):
             start = end + 1 - len(word)
             if not text[start - 1:start].isalpha() and not text[end + 1:end + 2].isalpha():
-                found[word] = weight
+                found[entry] = weight
         return sum(found.values())
 
     return lambda urls: ([weigh(url) for url in urls],)
