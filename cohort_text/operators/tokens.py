@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from cohort_text.functions.text import decode_entities, tokenize
 from cohort_text.functions.time import utc_date
 from cohort_text.operators.groups import assign_groups
+from cohort_text.plans.storage import work_dir, write_table
 
 
 # The decode-and-tokenise expression over the ``text`` column, built once per Spark
@@ -158,3 +159,25 @@ def trending_tokens(tokenized: DataFrame, frequent: DataFrame, k: int = 10) -> D
     best = Window.partitionBy("day").orderBy(F.desc("score"), "token")
     return scored.withColumn("rank", F.row_number().over(best).cast("int")).filter(F.col("rank") <= k) \
         .select("day", "rank", "token", "n_users", "n_users_before", "score")
+
+
+def token_phrases(tokenized: DataFrame, min_users: int = 100, min_score: float = 10.83) -> DataFrame:
+    """``(first_token, second_token, n_users, score)``: neighbouring tokens that more users put together
+    than chance explains.
+
+    ``score`` is the log-likelihood ratio of the pair's users against those of all pairs with the
+    same first or second token; 10.83 is exceeded by chance once in a thousand.  Each user counts
+    once per pair, however often they repeat it.
+    """
+    neighbours = F.expr("if(size(tokens) > 1, transform(sequence(0, size(tokens) - 2), i -> struct(tokens[i] as first_token, tokens[i + 1] as second_token)), null)")
+    used = tokenized.select("user_id", F.explode(F.array_distinct(neighbours)).alias("p")).select("user_id", "p.*").distinct()
+    pairs = write_table(used.groupBy("first_token", "second_token").agg(F.count(F.lit(1)).alias("n_users")), work_dir(tokenized.sparkSession, "token_pairs"))
+    total = F.lit(float(pairs.agg(F.sum("n_users")).first()[0] or 0))
+    firsts, seconds = (pairs.groupBy(c).agg(F.sum("n_users").cast("double").alias(n)) for c, n in (("first_token", "_a"), ("second_token", "_b")))
+    found = pairs.filter(F.col("n_users") >= min_users).join(firsts, "first_token").join(seconds, "second_token")
+    n, a, b = F.col("n_users").cast("double"), F.col("_a"), F.col("_b")
+
+    def cell(seen, row, column):
+        return F.when(seen > 0, seen * F.log(seen * total / (row * column))).otherwise(0.0)
+    score = 2 * (cell(n, a, b) + cell(a - n, a, total - b) + cell(b - n, total - a, b) + cell(total - a - b + n, total - a, total - b))
+    return found.filter(n * total > a * b).select("first_token", "second_token", "n_users", score.alias("score")).filter(F.col("score") >= min_score)

@@ -167,6 +167,49 @@ class ProfileStore(_DatedStore):
         self.record(self.spark.createDataFrame([(r.day,) for r in new_days], "day date"), version)
 
 
+class DelayStore(_DatedStore):
+    """How long retweets take, as one summary per group and batch date.
+
+    A summary holds counts and a quantile sketch of the delays, so quantiles over any number of
+    days come from the summaries alone.
+    """
+
+    # Size of a sketch: quantiles are off by less than a hundredth of the delays.
+    SKETCH_SIZE = 400
+
+    def summaries(self) -> DataFrame:
+        """The stored summaries."""
+        return _read_or_empty(self.spark, os.path.join(self.root, "summaries"),
+                              "group_id int, n_retweets bigint, n_without_delay bigint, delays binary, day date")
+
+    def apply(self, lines: DataFrame, memberships: DataFrame, days: list | None = None) -> None:
+        """Add a summary for every pending batch date of ``lines``.
+
+        Dates are partitions that a repeated run replaces, so one that failed before its dates
+        were recorded leaves nothing twice."""
+        pending = self.pending(lines, days)
+        new_days = pending.select(F.col("_day").alias("day")).distinct().collect()
+        if not new_days:
+            return
+        delay = F.unix_timestamp("created_at") - F.unix_timestamp("original_created_at")
+        retweets = I.post_details(I.classify(I.parse_lines(pending))).filter("is_retweet") \
+            .select("user_id", F.col("_day").alias("day"), F.when(delay >= 0, delay).alias("delay"))
+        G.assign_groups(retweets, memberships).groupBy("group_id", "day").agg(
+            F.count("delay").alias("n_retweets"), F.count_if(F.col("delay").isNull()).alias("n_without_delay"),
+            F.kll_sketch_agg_bigint("delay", self.SKETCH_SIZE).alias("delays")) \
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(os.path.join(self.root, "summaries"))
+        self.record(self.spark.createDataFrame([(r.day,) for r in new_days], "day date"), self.next_version())
+
+    def delays(self) -> DataFrame:
+        """``(group_id, n_retweets, n_without_delay, median_seconds, p90_seconds)`` over all stored days."""
+        merged = self.summaries().groupBy("group_id").agg(
+            F.sum("n_retweets").alias("n_retweets"), F.sum("n_without_delay").alias("n_without_delay"),
+            F.kll_merge_agg_bigint("delays", self.SKETCH_SIZE).alias("delays"))
+        quantiles = [F.when(F.col("n_retweets") > 0, F.kll_sketch_get_quantile_bigint("delays", F.lit(q))).cast("double").alias(name)
+                     for q, name in ((0.5, "median_seconds"), (0.9, "p90_seconds"))]
+        return merged.select("group_id", "n_retweets", "n_without_delay", *quantiles)
+
+
 def batch_days(lines: DataFrame) -> list:
     """The UTC receipt dates present in ``lines``, in date order."""
     return [r.day for r in lines.select(utc_date(F.col("received_at")).alias("day"))

@@ -491,6 +491,12 @@ def activity_totals(spark: SparkSession, folder: str) -> DataFrame:
     return SO.activity_totals(posts, c.memberships)
 
 
+def token_phrases(spark: SparkSession, folder: str, min_users: int = MIN_USERS) -> DataFrame:
+    """Fixed phrases: neighbouring words that more people put together than chance explains."""
+    posts = _details(Corpus(spark, folder)).filter("not is_retweet").select(*POST_COLS)
+    return T.token_phrases(T.tokenize_posts(posts), min_users)
+
+
 # --- approximate -----------------------------------------------------------------------
 
 def approx_unique_users(spark: SparkSession, folder: str) -> DataFrame:
@@ -541,3 +547,13 @@ def upsert_user_profiles(spark: SparkSession, folder: str,
     store.apply(c.raw_lines)
     return store.users().select("user_id", "screen_name", "name", "user_lang",
                                 "last_seen_at", "n_posts")
+
+
+def retweet_delays(spark: SparkSession, folder: str, store_dir: str | None = None) -> DataFrame:
+    """How fast each group passes posts on: median and 90th percentile of the seconds between a post
+    and its retweet, from stored daily summaries.  Only dates not stored yet are read."""
+    from cohort_text.plans.incremental import DelayStore
+    c = Corpus(spark, folder)
+    store = DelayStore(spark, store_dir or lasting_dir(spark, "delay_store", folder))
+    store.apply(c.raw_lines, c.memberships)
+    return store.delays()

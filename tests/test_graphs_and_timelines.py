@@ -4,13 +4,14 @@ All posts are made up for the tests."""
 import datetime as dt
 import itertools
 import json
+import math
 import random
 
 import numpy as np
 import pytest
 
 from cohort_text.operators import graphs
-from cohort_text.plans import jobs
+from cohort_text.plans import incremental, jobs
 
 FEED = "source_file string, line_no bigint, received_at timestamp, value string"
 START = dt.datetime(2016, 2, 1, tzinfo=dt.timezone.utc)
@@ -158,3 +159,64 @@ def test_totals_of_every_level(spark, folder, posts):
     found = jobs.activity_totals(spark, folder).collect()
     assert len(found) == len(expected)
     assert {tuple(r) for r in found} == {(*k, len(u), len(set(u))) for k, u in expected.items()}
+
+
+def test_delays_of_merged_days(spark, folder, posts, tmp_path):
+    expected = {}
+    for _, p in sound(posts):
+        if "retweeted_status" in p:
+            before, at = created(p["retweeted_status"]), created(p)
+            delay = (at - before).total_seconds() if before and at and at >= before else None
+            expected.setdefault(group_of(p["user"]["id_str"]), []).append(delay)
+    for _ in range(2):
+        found = {r.group_id: r for r in jobs.retweet_delays(spark, folder, str(tmp_path / "store")).collect()}
+        assert set(found) == set(expected)
+        for group, delays in expected.items():
+            known, r = sorted(d for d in delays if d is not None), found[group]
+            assert (r.n_retweets, r.n_without_delay) == (len(known), len(delays) - len(known))
+            for q, value in ((0.5, r.median_seconds), (0.9, r.p90_seconds)):
+                assert sum(d < value for d in known) <= (q + 0.02) * len(known) and sum(d <= value for d in known) >= (q - 0.02) * len(known)
+
+
+def test_delays_stored_on_different_days(spark, tmp_path):
+    """Three days of 2,000 retweets each, added one after another and then again."""
+    draw, rows = random.Random(6), []
+    for i in range(6000):
+        day, delay = START + dt.timedelta(days=i // 2000), int(draw.expovariate(1 / 3000))
+        post = {"id_str": str(i), "text": "RT", "user": {"id_str": "u"}, "created_at": (START + dt.timedelta(seconds=delay)).strftime(DAY_FORM),
+                "retweeted_status": {"created_at": START.strftime(DAY_FORM)}}
+        rows.append(("f", i, day, json.dumps(post), delay))
+    lines = spark.createDataFrame([r[:4] for r in rows], FEED)
+    members = spark.createDataFrame([], "user_id string, group_id int")
+    store = incremental.DelayStore(spark, str(tmp_path))
+    for days in ([START.date()], None, None):
+        store.apply(lines, members, days)
+    (found,), delays = store.delays().collect(), sorted(r[4] for r in rows)
+    assert store.summaries().count() == 3 and found.n_retweets == 6000
+    for q, value in ((0.5, found.median_seconds), (0.9, found.p90_seconds)):
+        assert abs(sum(d <= value for d in delays) / 6000 - q) < 0.02
+
+
+def test_phrases_stand_out_from_frequent_words(spark, table_folder):
+    draw, used = random.Random(7), {}
+    words = ["the", "of", "and", *(f"w{i}" for i in range(30))]
+    rows = []
+    for i in range(1500):
+        text = [draw.choice(words[:3]) if draw.random() < 0.5 else draw.choice(words) for _ in range(12)]
+        if i % 5 == 0:
+            text[4:4] = ["golden", "harbour"]
+        user = f"u{i % 700}"
+        rows.append(("f", i, START, json.dumps({"text": " ".join(text), "user": {"id_str": user}})))
+        for pair in zip(text, text[1:]):
+            used.setdefault(pair, set()).add(user)
+    n = {pair: len(users) for pair, users in used.items()}
+    total, expected = sum(n.values()), {}
+    for (x, y), seen in n.items():
+        a, b = sum(v for p, v in n.items() if p[0] == x), sum(v for p, v in n.items() if p[1] == y)
+        cells = [(seen, a * b), (a - seen, a * (total - b)), (b - seen, (total - a) * b), (total - a - b + seen, (total - a) * (total - b))]
+        score = 2 * sum(o * math.log(o * total / e) for o, e in cells if o)
+        if seen >= 100 and seen * total > a * b and score >= 10.83:
+            expected[x, y] = (seen, round(score, 6))
+    found = jobs.token_phrases(spark, table_folder(feed_lines=(rows + rows[:50], FEED))).orderBy("score", ascending=False).collect()
+    assert {(r.first_token, r.second_token): (r.n_users, round(r.score, 6)) for r in found} == expected
+    assert (found[0].first_token, found[0].second_token) == ("golden", "harbour")
