@@ -1,5 +1,7 @@
 """Learning jobs: held-out accuracy, cluster coverage and sentiment direction."""
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -32,3 +34,25 @@ def test_sentiment_counts_every_post(spark):
     out = learn.sentiment_polarity(spark, folder).collect()
     assert sum(r.n_posts for r in out) == jobs.extract_posts(spark, folder).count()
     assert all(-1.0 <= r.mean_polarity <= 1.0 for r in out)
+
+
+FEED = "source_file string, line_no bigint, received_at timestamp, value string"
+
+
+def _made_up(texts):
+    """Made-up posts, one per author; even authors are in group 0, odd ones in group 1."""
+    rows = [("f", i, None, json.dumps({"id_str": str(i), "text": text, "user": {"id_str": str(i)}})) for i, text in enumerate(texts)]
+    return {"feed_lines": (rows, FEED), "user_groups": ([(str(i), i % 2) for i in range(len(texts))], "user_id string, group_id int")}
+
+
+def test_authors_of_one_vocabulary_share_a_cluster(spark, table_folder):
+    words = ["garden tulip spade compost seed", "engine gearbox piston clutch tyre"]
+    folder = table_folder(**_made_up([words[i % 2] for i in range(200)]))
+    found = {(r.cluster, int(r.user_id) % 2) for r in learn.user_clustering(spark, folder, k=2).collect()}
+    assert len(found) == 2 and len({c for c, _ in found}) == 2
+
+
+def test_happy_posts_score_above_sad_ones(spark, table_folder):
+    texts = [["lovely sunny day", "awful broken train"][i % 2] + ([" :)", " :("][i % 2] if i % 4 < 2 else "") for i in range(400)]
+    found = {r.group_id: r.mean_polarity for r in learn.sentiment_polarity(spark, table_folder(**_made_up(texts))).collect()}
+    assert found[0] > 0.3 and found[1] < -0.3
