@@ -54,3 +54,9 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     """Write ``df`` as Parquet at ``path`` (replacing earlier output) and read it back."""
     df.write.mode(mode).parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def remove_table(spark: SparkSession, path: str) -> None:
+    """Remove a table that this run wrote in a new folder of its own (see :func:`work_dir`)."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
