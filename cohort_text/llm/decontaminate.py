@@ -16,12 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohort_text.llm.rows import saved, with_columns
-from cohort_text.llm.shingles import windows
+from cohort_text.llm.shingles import mixed, windows
 
 MIN_RUN = 5
 MIN_COVERAGE = 0.8
 # Words of benchmark text that one pass over the documents looks for.
 BLOCK_WORDS = 1_000_000
+_BASE = 0x9E3779B97F4A7C15
 _WORD = re.compile(r"[^\W_]+")
 
 
@@ -30,25 +31,44 @@ def words_of(text: str | None) -> list[str]:
     return _WORD.findall((text or "").lower())
 
 
-def tiled_words(doc_at: np.ndarray, item_at: np.ndarray, run: int) -> int:
-    """Words of an item under greedy string tiling with a document.
-
-    ``(doc_at[k], item_at[k])`` are all places where runs of ``run`` words agree; runs
-    that follow each other in both texts form a longer match.
-    """
-    order = np.lexsort((doc_at, doc_at - item_at))
-    doc_at, item_at, covered = doc_at[order], item_at[order], 0
-    while len(doc_at):
-        breaks = np.flatnonzero((np.diff(doc_at) != 1) | (np.diff(item_at) != 1)) + 1
-        starts = np.concatenate([[0], breaks])
-        lengths = np.diff(np.concatenate([starts, [len(doc_at)]]))
-        longest = lengths.argmax()
-        length = lengths[longest] + run - 1
-        d, i = doc_at[starts[longest]], item_at[starts[longest]]
-        covered += length
-        free = ((doc_at <= d - run) | (doc_at >= d + length)) & ((item_at <= i - run) | (item_at >= i + length))
-        doc_at, item_at = doc_at[free], item_at[free]
-    return int(covered)
+class _Unused:
+    """Words of a text that no tile has used, with running Karp-Rabin sums: the hash of a run of
+    any length is a difference of two of them."""
+
+    def __init__(self, words: np.ndarray):
+        n = len(words)
+        up, self.down = (np.cumprod(np.concatenate([[np.uint64(1)], np.full(n, factor, np.uint64)])) for factor in (_BASE, pow(_BASE, -1, 1 << 64)))
+        self.sums = np.concatenate([[np.uint64(0)], np.cumsum(mixed(words) * up[:n])])
+        self.used = np.zeros(n, bool)
+
+    def runs(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes and places of the runs of ``length`` unused words."""
+        used = np.concatenate([[0], np.cumsum(self.used)])
+        at = np.flatnonzero(used[length:] == used[:-length])
+        return (self.sums[at + length] - self.sums[at]) * self.down[at], at
+
+
+def tiled_words(doc: np.ndarray, item: np.ndarray, run: int) -> int:
+    """Words of an item under greedy string tiling with a document; both are given as numbers of
+    words, and tiles have ``run`` words or more.  Memory grows with the texts, not with the
+    places where they agree."""
+    texts, covered, longest = (_Unused(doc), _Unused(item)), 0, min(len(doc), len(item))
+    while True:
+        # If runs of some length agree, shorter ones do too.
+        length, limit, places = run - 1, longest, None
+        while length < limit:
+            middle = (length + limit + 1) // 2
+            (hashes, at), (wanted, item_at) = (text.runs(middle) for text in texts)
+            same = np.flatnonzero(np.isin(hashes, wanted))
+            if len(same):
+                length, places = middle, (at[same[0]], item_at[np.argmax(wanted == hashes[same[0]])])
+            else:
+                limit = middle - 1
+        if places is None:
+            return covered
+        for text, start in zip(texts, places, strict=True):
+            text.used[start:start + length] = True
+        covered, longest = covered + length, length
 
 
 class _Seeds:
@@ -82,19 +102,21 @@ class _Seeds:
             wanted = windows(doc, run)[at]
             low, high = np.searchsorted(hashes, wanted, "left"), np.searchsorted(hashes, wanted, "right")
             hits = high - low
-            at, low, hits = at[hits > 0], low[hits > 0], hits[hits > 0]
-            if not len(at):
+            low, hits = low[hits > 0], hits[hits > 0]
+            if not len(low):
                 continue
+            # Each place of an item counts once, however often the text repeats its words.
+            low, first = np.unique(low, return_index=True)
+            hits = hits[first]
             seed = np.repeat(low - np.concatenate([[0], np.cumsum(hits)[:-1]]), hits) + np.arange(hits.sum())
-            doc_at, item, item_at = np.repeat(at, hits), items[seed], places[seed]
+            item, item_at = items[seed], places[seed]
             for k in np.unique(item):
-                mine = item == k
                 # The tiles can't cover more words than the shared runs do.
                 reach = np.zeros(self.lengths[k] + 1, int)
-                np.add.at(reach, item_at[mine], 1)
-                np.add.at(reach, item_at[mine] + run, -1)
+                np.add.at(reach, item_at[item == k], 1)
+                np.add.at(reach, item_at[item == k] + run, -1)
                 if (np.cumsum(reach)[:-1] > 0).mean() >= MIN_COVERAGE:
-                    yield self.ids[k], tiled_words(doc_at[mine], item_at[mine], run) / self.lengths[k]
+                    yield self.ids[k], tiled_words(doc, self.words[k], run) / self.lengths[k]
 
 
 def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, list[str]]]]:

@@ -4,6 +4,8 @@ whole texts in Arrow batches, and writing intermediate tables."""
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import numpy as np
 import pandas as pd
@@ -24,6 +26,7 @@ SLICE_SIZE = 1_000_000
 BROADCAST_ROWS = 1_000_000
 # Most distinct words whose hashes or weights one worker remembers.
 WORD_MEMORY = 1_000_000
+_passing: ContextVar[list[tuple[SparkSession, str]] | None] = ContextVar("passing", default=None)
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,10 +34,26 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spread(read_table(spark, folder, "documents"))
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
+@contextmanager
+def passing_tables() -> Iterator[None]:
+    """Removes at its end the tables that were :func:`saved` inside it, but for lasting ones."""
+    made: list[tuple[SparkSession, str]] = []
+    outer = _passing.set(made)
+    try:
+        yield
+    finally:
+        _passing.reset(outer)
+        for spark, path in made:
+            storage.remove_table(spark, path)
+
+
+def saved(df: DataFrame, name: str, lasting: bool = False) -> DataFrame:
     """``df`` written as Parquet below the shared checkpoint folder and read back: later
     steps neither repeat its work nor depend on an executor's disk."""
-    return storage.write_table(df, storage.work_dir(df.sparkSession, name))
+    path = storage.work_dir(df.sparkSession, name)
+    if not lasting and (made := _passing.get()) is not None:
+        made.append((df.sparkSession, path))
+    return storage.write_table(df, path)
 
 
 def small(df: DataFrame) -> DataFrame:
