@@ -22,8 +22,9 @@ from cohort_text.sources.tables import read_table, spread
 
 # Bytes of text or items of lists that one Python worker turns into objects at once.
 SLICE_SIZE = 1_000_000
-# Most rows of a written table that are sent to every executor; beyond it joins shuffle.
-BROADCAST_ROWS = 1_000_000
+# Most values (rows times fields) of a written table that are sent to every executor; beyond it
+# joins shuffle.
+BROADCAST_VALUES = 2_000_000
 # Most distinct words whose hashes or weights one worker remembers.
 WORD_MEMORY = 1_000_000
 _passing: ContextVar[list[tuple[SparkSession, str]] | None] = ContextVar("passing", default=None)
@@ -56,10 +57,14 @@ def saved(df: DataFrame, name: str, lasting: bool = False) -> DataFrame:
     return storage.write_table(df, path)
 
 
+def _fields(kind: T.DataType) -> int:
+    return sum(_fields(f.dataType) for f in kind) if isinstance(kind, T.StructType) else 1
+
+
 def small(df: DataFrame) -> DataFrame:
-    """A :func:`saved` table, marked for broadcast if its row count (read from the file
-    footers) is within ``BROADCAST_ROWS``; a larger one is joined by a shuffle."""
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+    """A :func:`saved` table, marked for broadcast if its rows (counted from the file footers)
+    hold no more than ``BROADCAST_VALUES``; a larger one is joined by a shuffle."""
+    return F.broadcast(df) if df.count() * max(_fields(df.schema), 2) <= BROADCAST_VALUES else df
 
 
 def _slices(column: pa.Array) -> Iterator[tuple[int, int]]:
