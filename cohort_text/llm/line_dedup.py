@@ -5,14 +5,15 @@ The 64-bit SimHashes of two normalised lines tell whether they are worth compari
 edit similarity of their characters confirms a link, and of every connected group of
 lines only the first occurrence stays.
 
-A bucket's members are compared with its first and last member only, never with each other.
-Lines that have nothing to do with those meet again in the part of the bucket whose next
-bucket agrees too, so comparisons grow with the number of lines however full a bucket is.
+A bucket's members are first compared with its first and last member, which joins large groups
+of copies at little cost.  Then all other pairs of a bucket that are not yet in one group are
+looked at: a full bucket is dealt into blocks, and every two blocks meet in one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,8 @@ BUCKET_WORDS = (2,) * 6 + (3,) * 10
 # 100 million shared buckets it sorts out fewer of the others.
 MAX_FILTER_BITS = 23
 _FILTER_SHIFTS = (40, 46, 52)
+# Lines of a full bucket that make up one block, on average.
+BLOCK_LINES = 4096
 # Words of up to so many bytes come last in every order.
 _SHORT, _MAX_WEIGHT = 3, 63
 # Bytes of text that are hashed at once.
@@ -164,31 +167,54 @@ def edit_distance(a: str, b: str, limit: float = float("inf")) -> int:
     a, b = a[start:len(a) - end], b[start:len(b) - end]
     if not a or not b:
         return len(a) + len(b)
+    if len(a) < len(b):
+        a, b = b, a
     places: dict[str, int] = {}
     for i, c in enumerate(a):
         places[c] = places.get(c, 0) | 1 << i
-    full, last, distance = (1 << len(a)) - 1, 1 << len(a) - 1, len(a)
+    # The distances of beginnings of both never fall along the diagonal that leads to the two ends.
+    full, place, distance = (1 << len(a)) - 1, 1 << len(a) - len(b), len(a) - len(b)
     up, down = full, 0
-    # Each character left of ``b`` can lower the distance by one at most.
-    limit += len(b)
     for c in b:
         same = places.get(c, 0)
         across = (((same & up) + up) ^ up) | same | down
-        right, left = down | ~(across | up) & full, up & across
-        distance += bool(right & last) - bool(left & last)
-        limit -= 1
+        distance += not across & place
         if distance > limit:
             return distance
+        place <<= 1
+        right, left = down | ~(across | up) & full, up & across
         right, left = (right << 1 | 1) & full, left << 1 & full
         up, down = left | ~(across | right) & full, right & across
     return distance
 
 
+def _pieces(line: str) -> np.ndarray:
+    """Each three neighbouring characters of a line: their hash in the upper half, their place in the lower."""
+    c = np.frombuffer(line.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+    return (mixed((c[:-2] << np.uint64(42)) + (c[1:-1] << np.uint64(21)) + c[2:]) >> np.uint64(33) << np.uint64(32)) + np.arange(len(c) - 2, dtype=np.uint64)
+
+
+def too_different(pieces: np.ndarray, others: np.ndarray, limit: int) -> bool:
+    """Whether more than ``limit`` edits are certain to lie between two lines, of whose pieces the second
+    are sorted.  An edit spoils three pieces; all others stand in both lines, moved by ``limit`` at most."""
+    at = np.searchsorted(others, np.maximum(pieces, np.uint64(limit)) - np.uint64(limit))
+    found = others[np.minimum(at, len(others) - 1)]
+    same = (found >> np.uint64(32) == pieces >> np.uint64(32)) & (found <= pieces + np.uint64(limit))
+    return len(pieces) - np.count_nonzero(same) > 3 * limit
+
+
 def _similar():
-    def compute(left, right):
-        limits = [MAX_DIFFERENCE * max(len(a), len(b)) for a, b in zip(left, right, strict=True)]
-        return ([edit_distance(a, b, limit) <= limit for a, b, limit in zip(left, right, limits, strict=True)],)
-    return compute
+    last = [None, None]
+
+    def alike(a: str, b: str) -> bool:
+        limit = MAX_DIFFERENCE * max(len(a), len(b))
+        if min(len(a), len(b)) > 2:
+            if b != last[0]:
+                last[:] = b, np.sort(_pieces(b))
+            if too_different(_pieces(a), last[1], int(limit)):
+                return False
+        return edit_distance(a, b, limit) <= limit
+    return lambda left, right: ([alike(a, b) for a, b in zip(left, right, strict=True)],)
 
 
 def _without():
@@ -228,49 +254,109 @@ def _in_filter(words: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 
 def _placed(distinct: DataFrame, shared: DataFrame) -> DataFrame:
-    """``(key, sketch, bucket, part)`` for each bucket of a line that is in ``shared``, and a few more;
-    ``part`` stands for the bucket and the line's next one."""
+    """``(key, sketch, bucket)`` for each bucket of a line that is in ``shared``, and a few more."""
     words = distinct.sparkSession.sparkContext.broadcast(_filter_of(shared))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             buckets = batch.column("buckets").flatten().to_numpy().view(np.uint64).reshape(-1, len(BUCKET_WORDS))
             line, at = np.nonzero(_in_filter(words.value, buckets))
-            bucket, following = buckets[line, at], buckets[line, (at + 1) % len(BUCKET_WORDS)]
-            part = mixed(bucket * np.uint64(31) + following)
             yield pa.RecordBatch.from_arrays([*(batch.column(c).take(pa.array(line)) for c in ("key", "sketch")),
-                                              pa.array(bucket.view(np.int64)), pa.array(part.view(np.int64))], names=fields.names)
+                                              pa.array(buckets[line, at].view(np.int64))], names=fields.names)
 
-    fields = T.StructType([distinct.schema["key"], distinct.schema["sketch"], *T.StructType.fromDDL("bucket long, part long").fields])
+    fields = T.StructType([distinct.schema["key"], distinct.schema["sketch"], *T.StructType.fromDDL("bucket long").fields])
     return distinct.select("key", "sketch", "buckets").mapInArrow(run, fields)
 
 
-def _with_ends(members: DataFrame, place: str) -> DataFrame:
-    """The smallest and the greatest line of each ``place`` with two lines or more, and their number."""
-    line = F.struct("key", "sketch")
-    return saved(members.groupBy(place).agg(F.min(line).alias("low"), F.max(line).alias("high"), F.count(F.lit(1)).alias("n"))
-                 .filter("n > 1"), "ends")
+def _ordered(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _candidates(distinct: DataFrame) -> DataFrame:
-    """Pairs ``(a, b)`` of line keys: each line with the smallest and the greatest one of
-    each of its buckets, and with those of the lines that share the next bucket too."""
+def _pairs_with_ends(distinct: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs ``(a, b)`` of line keys, each line with the smallest and the greatest one of each of its
+    buckets; and ``(key, sketch, bucket)`` for the buckets that hold other pairs besides."""
     # Most buckets hold one line.  Only keys are moved to find the others, and a filter keeps
     # most of the lines of the former from being moved at all.
     shared = saved(distinct.select(F.explode("buckets").alias("bucket")).groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))
                    .filter("n > 1").select("bucket"), "shared")
-    members = _placed(distinct, shared)
+    members, line = _placed(distinct, shared), F.struct("key", "sketch")
+    ends = saved(members.groupBy("bucket").agg(F.min(line).alias("low"), F.max(line).alias("high"), F.count(F.lit(1)).alias("n"))
+                 .filter("n > 1"), "ends")
     # The ends of a bucket of two lines are its only pair.
-    ends = _with_ends(members, "bucket")
-    more = ends.filter("n > 2").drop("n")
-    crowded = members.join(small(more.select("bucket")), "bucket")
-    parts = crowded.select("key", "sketch", "part").join(small(_with_ends(crowded.select("key", "sketch", "part"), "part").drop("n")), "part")
-    both = F.explode(F.array("low", "high")).alias("end")
+    more = ends.filter("n > 2")
+    crowded = saved(members.join(small(more.select("bucket")), "bucket").select("key", "sketch", "bucket"), "crowded")
     pairs = ends.select("low.*", F.col("high").alias("end")) \
-        .union(crowded.drop("part").join(small(more), "bucket").select("key", "sketch", both)) \
-        .union(parts.select("key", "sketch", both))
-    return saved(pairs.filter((F.col("key") != F.col("end.key")) & _worth_comparing(F.col("sketch"), F.col("end.sketch")))
-                 .select(F.least("key", "end.key").alias("a"), F.greatest("key", "end.key").alias("b")).distinct(), "pairs")
+        .union(crowded.join(small(more.drop("n")), "bucket").select("key", "sketch", F.explode(F.array("low", "high")).alias("end")))
+    near = pairs.filter((F.col("key") != F.col("end.key")) & _worth_comparing(F.col("sketch"), F.col("end.sketch")))
+    return saved(_ordered(near.select(F.col("key").alias("a"), F.col("end.key").alias("b"))), "pairs"), crowded
+
+
+def _near_pairs(tiles: list[np.ndarray], keys: np.ndarray, groups: np.ndarray, sims: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the lines that share a tile, are in different groups and are worth comparing.
+
+    ``tiles`` are the sorted columns bucket, x, y and block.  A tile of two blocks pairs the lines of one
+    with those of the other, a tile of one block its lines with each other."""
+    n = len(keys)
+    changed = np.logical_or.reduce([np.diff(c) != 0 for c in tiles[:3]])
+    tile, block = (np.append(np.flatnonzero(c) + 1, n) for c in (changed, changed | (np.diff(tiles[3]) != 0)))
+    rows = np.arange(n)
+    ends = tile[np.searchsorted(tile, rows, "right")]
+    # Each line's partners stand side by side, from its place in ``start`` to the end of the tile.
+    start = np.where(tiles[1] == tiles[2], rows + 1, block[np.searchsorted(block, rows, "right")])
+    left, right = [], []
+    while len(rows := rows[start[rows] < ends[rows]]):
+        other = start[rows]
+        near = np.bitwise_count(sims[rows] ^ sims[other]) <= MAX_BITS
+        a, b = rows[near], other[near]
+        longer = np.maximum(sizes[a], sizes[b])
+        near = (groups[a] != groups[b]) & (np.abs(sizes[a] - sizes[b]) <= longer * MAX_DIFFERENCE)
+        left.append(keys[a[near]])
+        right.append(keys[b[near]])
+        start[rows] += 1
+    return tuple(np.concatenate([np.empty(0, np.int64), *side]) for side in (left, right))
+
+
+def _other_pairs(crowded: DataFrame, groups: DataFrame, seen: DataFrame) -> DataFrame:
+    """All pairs ``(a, b)`` worth comparing of lines that share a bucket but no group, less those ``seen``."""
+    known = saved(crowded.join(small(groups), "key", "left").select("bucket", "key", F.coalesce("component", "key").alias("g"), "sketch.*"), "known")
+    open_ = saved(known.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / BLOCK_LINES).alias("blocks"), F.min("g").alias("low"), F.max("g").alias("high"))
+                  .filter("low < high").select("bucket", "blocks"), "open")
+    dealt = known.join(small(open_), "bucket").withColumn("block", F.expr("pmod(xxhash64(key), blocks)")) \
+        .withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)"))) \
+        .select("bucket", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"), "block", "key", "g", "sim", "size")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in chain(batches, [None]):
+            rows = [] if batch is None else [c.to_numpy() for c in batch.columns]
+            if held:
+                rows = [np.concatenate(both) for both in zip(held, rows, strict=True)] if rows else held
+            if not rows or not len(rows[0]):
+                continue
+            # The last tile may go on in the next batch.
+            whole = len(rows[0]) if batch is None else int(np.argmax(np.logical_and.reduce([c == c[-1] for c in rows[:3]])))
+            held = [c[whole:] for c in rows]
+            if whole:
+                bucket, x, y, block, key, g, sim, size = (c[:whole] for c in rows)
+                yield pa.RecordBatch.from_arrays([pa.array(side) for side in _near_pairs([bucket, x, y, block], key, g, sim.view(np.uint64), size)], names=["a", "b"])
+
+    tile = ("bucket", "x", "y")
+    found = dealt.repartition(*tile).sortWithinPartitions(*tile, "block").mapInArrow(run, "a long, b long")
+    return saved(_ordered(found).join(seen, ["a", "b"], "left_anti"), "pairs")
+
+
+def _links(pairs: DataFrame, texts: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Those of the ``pairs`` whose lines are similar; their characters are read again from ``texts``."""
+    keys = saved(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "keys")
+    wanted = saved(distinct.select("key", "first.*").join(small(keys), "key").groupBy("doc_id", "row").agg(
+        F.sort_array(F.collect_list(F.struct("number", "key"))).alias("w"))
+        .select("doc_id", "row", F.col("w.number").alias("number"), F.col("w.key").alias("key")), "wanted")
+    chosen = with_columns(texts.join(small(wanted), ["doc_id", "row"]).dropDuplicates(["doc_id", "row"]), "line array<string>",
+                          _chosen_lines, inputs=("text", "number"), drop=("text", "number"))
+    text = saved(chosen.select(F.explode(F.arrays_zip("key", "line")).alias("l")).select("l.*"), "line_texts")
+    both = small(pairs).join(text.toDF("a", "text_a"), "a").join(text.toDF("b", "text_b"), "b")
+    return saved(with_columns(both, "similar boolean", _similar, inputs=("text_a", "text_b"), drop=("text_a", "text_b"))
+                 .filter("similar").select("a", "b"), "links")
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -293,19 +379,12 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
         distinct = saved(lines.groupBy("key").agg(
             F.min(place).alias("first"), F.struct(F.min("sim").alias("sim"), F.min("size").alias("size")).alias("sketch"),
             F.min("buckets").alias("buckets"), F.count_if(F.lit(True)).alias("n")), "distinct_lines")
-        pairs = _candidates(distinct)
-
-        # The characters of lines to compare are read again from their texts.
-        keys = saved(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "keys")
-        wanted = saved(distinct.select("key", "first.*").join(small(keys), "key").groupBy("doc_id", "row").agg(
-            F.sort_array(F.collect_list(F.struct("number", "key"))).alias("w"))
-            .select("doc_id", "row", F.col("w.number").alias("number"), F.col("w.key").alias("key")), "wanted")
-        chosen = with_columns(texts.join(small(wanted), ["doc_id", "row"]).dropDuplicates(["doc_id", "row"]), "line array<string>",
-                              _chosen_lines, inputs=("text", "number"), drop=("text", "number"))
-        text = saved(chosen.select(F.explode(F.arrays_zip("key", "line")).alias("l")).select("l.*"), "line_texts")
-        both = small(pairs).join(text.toDF("a", "text_a"), "a").join(text.toDF("b", "text_b"), "b")
-        links = with_columns(both, "similar boolean", _similar, inputs=("text_a", "text_b"), drop=("text_a", "text_b")).filter("similar")
-        groups = saved(components(links.select("a", "b")).toDF("key", "component"), "groups")
+        pairs, crowded = _pairs_with_ends(distinct)
+        links = _links(pairs, texts, distinct)
+        groups = components(links).toDF("key", "component")
+        others = _other_pairs(crowded, groups, pairs)
+        if not others.isEmpty():
+            groups = components(links.union(_links(others, texts, distinct))).toDF("key", "component")
 
         # Every line that is repeated or linked, with the first occurrence of its group.
         alone = distinct.select("key", "first", "n").join(small(groups), "key", "left").withColumn("g", F.coalesce("component", "key"))

@@ -2,6 +2,9 @@
 
 import random
 
+import numpy as np
+import pytest
+
 from cohort_text.llm import line_dedup
 
 WORDS = "river stone cloud meadow lantern copper violet harbor timber saddle window garden pepper silver thunder walnut".split()
@@ -63,3 +66,33 @@ def test_lines_that_share_words_with_many_others(spark):
     texts += [texts[500] + " indeed", texts[700].replace("notice", "notes")]
     made = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert {r.doc_id for r in line_dedup.drop_repeated_lines(made).filter("n_removed > 0").collect()} == {1000, 1001}
+
+
+@pytest.mark.parametrize("block_lines", [line_dedup.BLOCK_LINES, 40])
+def test_similar_lines_meet_among_many_others_of_the_same_words(spark, monkeypatch, block_lines):
+    """All lines hold the same words in orders of their own, so each shares its buckets with all others;
+    five lines have a copy in which the remaining words are misspelt."""
+    monkeypatch.setattr(line_dedup, "BLOCK_LINES", block_lines)
+    draw, texts = random.Random(5), []
+    for i in range(300):
+        words = [*WORDS, f"numeral{i}x"]
+        draw.shuffle(words)
+        texts.append(" ".join(words))
+    texts += [texts[i].replace("numeral", "numerals") for i in range(100, 200, 20)]
+    made = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id for r in line_dedup.drop_repeated_lines(made).filter("n_removed > 0").collect()} == set(range(300, 305))
+
+
+def test_lines_ruled_out_by_their_pieces_are_never_similar():
+    draw, ruled_out = random.Random(6), 0
+    for _ in range(2000):
+        a = line(draw, draw.randrange(1, 12))
+        b = list(a if draw.random() < 0.7 else line(draw, 8))
+        for _ in range(draw.randrange(len(a) // 3)):
+            b[draw.randrange(len(b))] = draw.choice(["", "e", "xy", " "])
+        b = "".join(b) + "end"
+        limit = int(0.2 * max(len(a), len(b)))
+        if line_dedup.too_different(line_dedup._pieces(a), np.sort(line_dedup._pieces(b)), limit):
+            ruled_out += 1
+            assert line_dedup.edit_distance(a, b) > limit
+    assert ruled_out > 200
