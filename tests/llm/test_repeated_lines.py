@@ -1,11 +1,14 @@
 """Removal of repeated lines against a comparison of all lines.  All texts are made up for the tests."""
 
+import glob
 import random
+import time
 
 import numpy as np
 import pytest
 
 from cohort_text.llm import line_dedup
+from cohort_text.llm.rows import saved
 
 WORDS = "river stone cloud meadow lantern copper violet harbor timber saddle window garden pepper silver thunder walnut".split()
 
@@ -96,3 +99,16 @@ def test_lines_ruled_out_by_their_pieces_are_never_similar():
             ruled_out += 1
             assert line_dedup.edit_distance(a, b) > limit
     assert ruled_out > 200
+
+
+def test_saved_tables_leave_no_shuffle_files(spark):
+    def files():
+        folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+        return {f for folder in folders for f in glob.glob(f"{folder}/*/shuffle_*.data")}
+    before = files()
+    saved(spark.range(1000).selectExpr("id % 100 as k").groupBy("k").count(), "counts")
+    for _ in range(50):
+        if not (left := files() - before):
+            break
+        time.sleep(0.1)
+    assert not left
