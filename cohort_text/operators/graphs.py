@@ -83,7 +83,8 @@ def account_influence(links: DataFrame, damping: float = 0.85, tolerance: float
     accounts = _saved(links.select("user_id").union(links.select("target_id")).distinct(), "accounts")
     moving, steps = accounts.withColumn("amount", F.lit(1.0)), []
     while True:
-        moving = _saved(shares.join(moving, "user_id").groupBy("target_id").agg(F.sum(F.col("share") * F.col("amount")).alias("amount"))
+        # Merged, as a broadcast would send every step's amounts through the driver.
+        moving = _saved(shares.join(moving.hint("merge"), "user_id").groupBy("target_id").agg(F.sum(F.col("share") * F.col("amount")).alias("amount"))
                         .withColumnRenamed("target_id", "user_id"), "passed_on")
         steps.append(moving.inputFiles())
         if (moving.agg(F.sum("amount")).first()[0] or 0.0) / (1 - damping) <= tolerance:

@@ -115,6 +115,18 @@ def test_influence_solves_its_equations(spark, folder, posts):
         assert found[x].n_linking == sum(b == x for _, b in links)
 
 
+def test_no_step_of_influence_is_broadcast(spark, monkeypatch):
+    plans, save = [], graphs._saved
+
+    def seen(df, name):
+        if name == "passed_on":
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return save(df, name)
+    monkeypatch.setattr(graphs, "_saved", seen)
+    graphs.account_influence(spark.createDataFrame([("a", "b"), ("b", "c")], "user_id string, target_id string"))
+    assert plans and all("SortMergeJoin" in p and "Broadcast" not in p for p in plans)
+
+
 def test_no_links_no_influence(spark):
     assert graphs.account_influence(spark.createDataFrame([("a", "a")], "user_id string, target_id string")).count() == 0
 
