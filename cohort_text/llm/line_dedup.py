@@ -1,9 +1,9 @@
 """Removal of lines that repeat, exactly or nearly, across documents.
 
 Lines meet in a bucket if one of several random orders puts the same words first in both.
-The 64-bit SimHashes of two normalised lines tell whether they are worth comparing, the
-edit similarity of their characters confirms a link, and of every connected group of
-lines only the first occurrence stays.
+The 64-bit SimHashes of two normalised lines and the words that come first in many orders tell
+whether they are worth comparing, the edit similarity of their characters confirms a link, and
+of every connected group of lines only the first occurrence stays.
 
 A bucket's members are first compared with its first and last member, which joins large groups
 of copies at little cost.  Then all other pairs of a bucket that are not yet in one group are
@@ -13,6 +13,7 @@ looked at: a full bucket is dealt into blocks, and every two blocks meet in one
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import chain
 
 import numpy as np
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohort_text.llm.groups import components
-from cohort_text.llm.rows import ascii_words, collected, passing_tables, saved, small, with_columns
+from cohort_text.llm.rows import ascii_words, collected, passing_tables, removed, saved, small, with_columns
 from cohort_text.llm.shingles import mixed
 
 # Shorter lines are never judged, as short phrases repeat in sound texts: a line needs so many
@@ -33,6 +34,10 @@ MAX_DIFFERENCE = 0.2
 # Lines whose SimHashes differ in more bits are not compared; those of unrelated lines
 # differ in about 32, those of lines with a third of the words changed in about 17.
 MAX_BITS = 24
+# Nor are lines of which more than so many of 42 marks differ.  A mark is four bits of the word that
+# comes first in one order: about 20 differ in lines with half of their distinct words in common, 37
+# in lines with a twentieth.
+MAX_MARKS = 31
 # Each bucket stands for the first words of a line in so many random orders.  Lines with half
 # of their distinct words in common miss each other in all buckets once in 21.
 BUCKET_WORDS = (2,) * 6 + (3,) * 10
@@ -50,6 +55,8 @@ _ONE, _TOP, _PAIR = np.uint64(1), np.uint64(63), np.uint64(1 << 32 | 1)
 _FACTORS = np.random.default_rng(1).integers(0, 2**64, sum(BUCKET_WORDS), np.uint64) | _ONE
 _SPACE = np.isin(np.arange(256), list(b" \t\n\x0b\f\r"))
 _BASE = 0x9E3779B97F4A7C15
+# Columns of marks, and the lowest bit of each mark in them.
+MARKS, _MARK_BITS = ("marks_a", "marks_b", "marks_c"), 0x1111111111111111
 
 
 class _Powers:
@@ -84,16 +91,20 @@ def word_hashes(text: np.ndarray, powers: _Powers) -> tuple[np.ndarray, ...]:
     return mixed(hashes), starts, ends - starts, characters
 
 
-def bucket_keys(hashes: np.ndarray, lengths: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """One key per line and bucket; ``starts`` are the places of the lines' first words."""
+def bucket_keys(hashes: np.ndarray, lengths: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One key per line and bucket, and each line's marks, 16 to a number; ``starts`` are the places
+    of the lines' first words."""
     last = (lengths <= _SHORT).astype(np.uint64) << _TOP
-    keys, factors = [], iter(_FACTORS)
+    keys, marks, factors = [], np.zeros((len(MARKS), len(starts)), np.uint64), enumerate(_FACTORS)
     for i, words in enumerate(BUCKET_WORDS):
         key = np.full(len(starts), i, np.uint64)
         for _ in range(words):
-            key = mixed(key * np.uint64(31) + np.minimum.reduceat(hashes * next(factors) >> _ONE | last, starts))
+            order, factor = next(factors)
+            first = np.minimum.reduceat(hashes * factor >> _ONE | last, starts)
+            key = mixed(key * np.uint64(31) + first)
+            marks[order // 16] |= (first >> np.uint64(24) & np.uint64(15)) << np.uint64(order % 16 * 4)
         keys.append(key)
-    return np.stack(keys, axis=1)
+    return np.stack(keys, axis=1), marks
 
 
 def simhashes(hashes: np.ndarray, lengths: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -110,7 +121,7 @@ def simhashes(hashes: np.ndarray, lengths: np.ndarray, starts: np.ndarray) -> np
 
 
 def _line_rows():
-    """Per text, its judged lines as parallel arrays: number, key, characters, SimHash and buckets."""
+    """Per text, its judged lines as parallel arrays: number, key, characters, SimHash, marks and buckets."""
     powers = _Powers()
 
     def compute(texts):
@@ -131,14 +142,17 @@ def _line_rows():
         ends = np.append(np.searchsorted(line, firsts), len(line))
         numbers = line - firsts[np.repeat(np.arange(len(raw)), np.diff(ends))]
         keys = sims = np.empty(0, np.uint64)
+        ends = pa.array(ends, pa.int32())
+        marks = np.empty((len(MARKS), 0), np.uint64)
         buckets = np.empty((0, len(BUCKET_WORDS)), np.uint64)
         if len(starts):
             places = np.arange(len(hashes)) - np.repeat(starts, n)
             keys = mixed(np.add.reduceat(hashes * powers(int(n.max()))[0][places], starts) + n.astype(np.uint64))
-            sims, buckets = simhashes(hashes, lengths, starts), bucket_keys(hashes, lengths, starts)
+            sims, (buckets, marks) = simhashes(hashes, lengths, starts), bucket_keys(hashes, lengths, starts)
+        found = [pa.ListArray.from_arrays(ends, values) for values in (pa.array(numbers, pa.int32()), pa.array(keys.view(np.int64)))]
         buckets = pa.ListArray.from_arrays(pa.array(np.arange(len(keys) + 1) * len(BUCKET_WORDS), pa.int32()), pa.array(buckets.view(np.int64).ravel()))
-        return [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values) for values in (
-            pa.array(numbers, pa.int32()), pa.array(keys.view(np.int64)), pa.array(sizes, pa.int32()), pa.array(sims.view(np.int64)), buckets)]
+        return found + [pa.ListArray.from_arrays(ends, values) for values in (
+            pa.array(sizes, pa.int32()), *(pa.array(x.view(np.int64)) for x in (sims, *marks)), buckets)]
     return compute
 
 
@@ -229,9 +243,13 @@ def _without():
 
 
 def _worth_comparing(x: Column, y: Column) -> Column:
-    """Whether two lines' SimHashes and lengths allow a link: the edit distance is at least the
+    """Whether two lines' SimHashes, marks and lengths allow a link: the edit distance is at least the
     difference in length."""
-    return (F.bit_count(x["sim"].bitwiseXOR(y["sim"])) <= MAX_BITS) \
+    def unlike(marks: str) -> Column:
+        bits = x[marks].bitwiseXOR(y[marks])
+        return F.bit_count(reduce(Column.bitwiseOR, [F.shiftright(bits, i) for i in range(4)]).bitwiseAND(F.lit(_MARK_BITS)))
+
+    return (F.bit_count(x["sim"].bitwiseXOR(y["sim"])) <= MAX_BITS) & (reduce(Column.__add__, map(unlike, MARKS)) <= MAX_MARKS) \
         & (F.abs(x["size"] - y["size"]) <= F.greatest(x["size"], y["size"]) * MAX_DIFFERENCE)
 
 
@@ -272,26 +290,40 @@ def _ordered(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _pairs_with_ends(distinct: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Pairs ``(a, b)`` of line keys, each line with the smallest and the greatest one of each of its
-    buckets; and ``(key, sketch, bucket)`` for the buckets that hold other pairs besides."""
+def _shared_buckets(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(bucket, low, high, n)``, the smallest and the greatest line of each bucket that holds several; and
+    ``(key, sketch, bucket)`` for those that hold more than these two."""
     # Most buckets hold one line.  Only keys are moved to find the others, and a filter keeps
     # most of the lines of the former from being moved at all.
-    shared = saved(distinct.select(F.explode("buckets").alias("bucket")).groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))
-                   .filter("n > 1").select("bucket"), "shared")
-    members, line = _placed(distinct, shared), F.struct("key", "sketch")
+    shared = saved(lines.select(F.explode("buckets").alias("bucket")).groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))
+                   .filter("n > 1"), "shared")
+    members, line = _placed(lines, shared.select("bucket")), F.struct("key", "sketch")
     ends = saved(members.groupBy("bucket").agg(F.min(line).alias("low"), F.max(line).alias("high"), F.count(F.lit(1)).alias("n"))
                  .filter("n > 1"), "ends")
+    more = saved(shared.filter("n > 2").select("bucket"), "more")
+    crowded = saved(members.join(small(more), "bucket").select("key", "sketch", "bucket"), "crowded")
+    removed(shared, more)
+    return ends, crowded
+
+
+def _pairs_with_ends(ends: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` of line keys, each line with the smallest and the greatest one of each of its buckets."""
     # The ends of a bucket of two lines are its only pair.
-    more = ends.filter("n > 2")
-    crowded = saved(members.join(small(more.select("bucket")), "bucket").select("key", "sketch", "bucket"), "crowded")
+    more = ends.filter("n > 2").drop("n")
     pairs = ends.select("low.*", F.col("high").alias("end")) \
-        .union(crowded.join(small(more.drop("n")), "bucket").select("key", "sketch", F.explode(F.array("low", "high")).alias("end")))
+        .union(crowded.join(small(more), "bucket").select("key", "sketch", F.explode(F.array("low", "high")).alias("end")))
     near = pairs.filter((F.col("key") != F.col("end.key")) & _worth_comparing(F.col("sketch"), F.col("end.sketch")))
-    return saved(_ordered(near.select(F.col("key").alias("a"), F.col("end.key").alias("b"))), "pairs"), crowded
+    return saved(_ordered(near.select(F.col("key").alias("a"), F.col("end.key").alias("b"))), "pairs")
+
+
+def _unlike(bits: np.ndarray) -> np.ndarray:
+    """How many marks of four bits are not zero."""
+    bits = bits | bits >> np.uint64(2)
+    return np.bitwise_count((bits | bits >> _ONE) & np.uint64(_MARK_BITS))
 
 
-def _near_pairs(tiles: list[np.ndarray], keys: np.ndarray, groups: np.ndarray, sims: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _near_pairs(tiles: list[np.ndarray], keys: np.ndarray, groups: np.ndarray, sizes: np.ndarray,
+                sims: np.ndarray, *marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Keys of the lines that share a tile, are in different groups and are worth comparing.
 
     ``tiles`` are the sorted columns bucket, x, y and block.  A tile of two blocks pairs the lines of one
@@ -310,6 +342,8 @@ def _near_pairs(tiles: list[np.ndarray], keys: np.ndarray, groups: np.ndarray, s
         a, b = rows[near], other[near]
         longer = np.maximum(sizes[a], sizes[b])
         near = (groups[a] != groups[b]) & (np.abs(sizes[a] - sizes[b]) <= longer * MAX_DIFFERENCE)
+        a, b = a[near], b[near]
+        near = sum(_unlike(m[a] ^ m[b]) for m in marks) <= MAX_MARKS
         left.append(keys[a[near]])
         right.append(keys[b[near]])
         start[rows] += 1
@@ -318,12 +352,12 @@ def _near_pairs(tiles: list[np.ndarray], keys: np.ndarray, groups: np.ndarray, s
 
 def _other_pairs(crowded: DataFrame, groups: DataFrame, seen: DataFrame) -> DataFrame:
     """All pairs ``(a, b)`` worth comparing of lines that share a bucket but no group, less those ``seen``."""
-    known = saved(crowded.join(small(groups), "key", "left").select("bucket", "key", F.coalesce("component", "key").alias("g"), "sketch.*"), "known")
+    known = crowded.join(small(groups), "key", "left").select("bucket", "key", F.coalesce("component", "key").alias("g"), "sketch.*")
     open_ = saved(known.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / BLOCK_LINES).alias("blocks"), F.min("g").alias("low"), F.max("g").alias("high"))
                   .filter("low < high").select("bucket", "blocks"), "open")
     dealt = known.join(small(open_), "bucket").withColumn("block", F.expr("pmod(xxhash64(key), blocks)")) \
         .withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)"))) \
-        .select("bucket", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"), "block", "key", "g", "sim", "size")
+        .select("bucket", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"), "block", "key", "g", "size", "sim", *MARKS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
@@ -337,12 +371,15 @@ def _other_pairs(crowded: DataFrame, groups: DataFrame, seen: DataFrame) -> Data
             whole = len(rows[0]) if batch is None else int(np.argmax(np.logical_and.reduce([c == c[-1] for c in rows[:3]])))
             held = [c[whole:] for c in rows]
             if whole:
-                bucket, x, y, block, key, g, sim, size = (c[:whole] for c in rows)
-                yield pa.RecordBatch.from_arrays([pa.array(side) for side in _near_pairs([bucket, x, y, block], key, g, sim.view(np.uint64), size)], names=["a", "b"])
+                bucket, x, y, block, key, g, size, *sketches = (c[:whole] for c in rows)
+                found = _near_pairs([bucket, x, y, block], key, g, size, *(c.view(np.uint64) for c in sketches))
+                yield pa.RecordBatch.from_arrays([pa.array(side) for side in found], names=["a", "b"])
 
     tile = ("bucket", "x", "y")
     found = dealt.repartition(*tile).sortWithinPartitions(*tile, "block").mapInArrow(run, "a long, b long")
-    return saved(_ordered(found).join(seen, ["a", "b"], "left_anti"), "pairs")
+    pairs = saved(_ordered(found).join(seen, ["a", "b"], "left_anti"), "pairs")
+    removed(open_)
+    return pairs
 
 
 def _links(pairs: DataFrame, texts: DataFrame, distinct: DataFrame) -> DataFrame:
@@ -355,8 +392,10 @@ def _links(pairs: DataFrame, texts: DataFrame, distinct: DataFrame) -> DataFrame
                           _chosen_lines, inputs=("text", "number"), drop=("text", "number"))
     text = saved(chosen.select(F.explode(F.arrays_zip("key", "line")).alias("l")).select("l.*"), "line_texts")
     both = small(pairs).join(text.toDF("a", "text_a"), "a").join(text.toDF("b", "text_b"), "b")
-    return saved(with_columns(both, "similar boolean", _similar, inputs=("text_a", "text_b"), drop=("text_a", "text_b"))
-                 .filter("similar").select("a", "b"), "links")
+    links = saved(with_columns(both, "similar boolean", _similar, inputs=("text_a", "text_b"), drop=("text_a", "text_b"))
+                  .filter("similar").select("a", "b"), "links")
+    removed(keys, wanted, text)
+    return links
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -369,22 +408,30 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     a ``doc_id`` with another text are texts of their own.
     """
     row = F.xxhash64(F.col("text").cast("string"))
+    sketch = {"size": "int", "sim": "long", **dict.fromkeys(MARKS, "long")}
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), row.alias("row")) \
         .filter("doc_id is not null and text is not null")
-    lines = with_columns(texts, "number array<int>, key array<long>, size array<int>, sim array<long>, buckets array<array<long>>",
-                         _line_rows, drop=("text",)) \
-        .select("doc_id", "row", F.explode(F.arrays_zip("number", "key", "size", "sim", "buckets")).alias("l")).select("doc_id", "row", "l.*")
+    lines = with_columns(texts, f"number array<int>, key array<long>, {', '.join(f'{c} array<{kind}>' for c, kind in sketch.items())}, "
+                         "buckets array<array<long>>", _line_rows, drop=("text",)) \
+        .select("doc_id", "row", F.explode(F.arrays_zip("number", "key", *sketch, "buckets")).alias("l")).select("doc_id", "row", "l.*")
     place = F.struct("doc_id", "row", "number")
     with passing_tables():
-        distinct = saved(lines.groupBy("key").agg(
-            F.min(place).alias("first"), F.struct(F.min("sim").alias("sim"), F.min("size").alias("size")).alias("sketch"),
-            F.min("buckets").alias("buckets"), F.count_if(F.lit(True)).alias("n")), "distinct_lines")
-        pairs, crowded = _pairs_with_ends(distinct)
+        # Each table is removed after its last use: together they take several times the space of the texts.
+        whole = saved(lines.groupBy("key").agg(
+            F.min(place).alias("first"), F.struct(*[F.min(c).alias(c) for c in sketch]).alias("sketch"),
+            F.min("buckets").alias("buckets"), F.count_if(F.lit(True)).alias("n")), "lines")
+        distinct = saved(whole.select("key", "first", "n"), "distinct_lines")
+        ends, crowded = _shared_buckets(whole)
+        removed(whole)
+        pairs = _pairs_with_ends(ends, crowded)
+        removed(ends)
         links = _links(pairs, texts, distinct)
         groups = components(links).toDF("key", "component")
         others = _other_pairs(crowded, groups, pairs)
+        removed(crowded, pairs)
         if not others.isEmpty():
             groups = components(links.union(_links(others, texts, distinct))).toDF("key", "component")
+        removed(others)
 
         # Every line that is repeated or linked, with the first occurrence of its group.
         alone = distinct.select("key", "first", "n").join(small(groups), "key", "left").withColumn("g", F.coalesce("component", "key"))

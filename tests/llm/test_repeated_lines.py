@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from cohort_text.llm import line_dedup
-from cohort_text.llm.rows import saved
+from cohort_text.llm.rows import _passing, saved
 
 WORDS = "river stone cloud meadow lantern copper violet harbor timber saddle window garden pepper silver thunder walnut".split()
 
@@ -101,6 +101,36 @@ def test_lines_ruled_out_by_their_pieces_are_never_similar():
     assert ruled_out > 200
 
 
+def test_tables_of_buckets_are_removed_after_their_last_use(spark, monkeypatch):
+    """They take more space than the texts, so they must not lie beside later tables."""
+    left = []
+
+    def watched(df, name, lasting=False):
+        if name == "removed":
+            left.extend(path.rsplit("/", 1)[1].rsplit("-", 1)[0] for path in _passing.get())
+        return saved(df, name, lasting)
+    monkeypatch.setattr(line_dedup, "saved", watched)
+    draw = random.Random(8)
+    texts = [line(draw, 12) for _ in range(20)]
+    made = spark.createDataFrame(list(enumerate(texts + texts[:5])), "doc_id long, text string")
+    assert line_dedup.drop_repeated_lines(made).filter("n_removed > 0").count() == 5
+    assert "distinct_lines" in left and not {"lines", "shared", "ends", "crowded", "pairs", "line_texts"} & set(left)
+
+
+def test_lines_with_few_words_in_common_are_not_worth_comparing():
+    """Half of the lines are copies with one word in eight changed.  Pairs of all lines are looked at."""
+    draw = random.Random(9)
+    lines = [line(draw, 24).split() for _ in range(300)]
+    lines += [[w if draw.random() > 1 / 8 else line(draw, 1) for w in x] for x in lines]
+    found = dict(zip(("number", "key", "size", "sim", *line_dedup.MARKS), line_dedup._line_rows()(["\n".join(map(" ".join, lines))]), strict=False))
+    _, key, size, *sketches = (c.flatten().to_numpy() for c in found.values())
+    same = np.zeros(len(key), np.int64)
+    left, right = line_dedup._near_pairs([same] * 4, key, key, size, *(c.view(np.uint64) for c in sketches))
+    pairs = {frozenset(p) for p in zip(left.tolist(), right.tolist(), strict=True)}
+    copies = {frozenset(p) for p in zip(key[:300].tolist(), key[300:].tolist(), strict=True) if p[0] != p[1]}
+    assert copies <= pairs and len(pairs) < 2 * len(copies)
+
+
 def test_saved_tables_leave_no_shuffle_files(spark):
     def files():
         folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
