@@ -13,7 +13,7 @@ looked at: a full bucket is dealt into blocks, and every two blocks meet in one
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 from itertools import chain
 
 import numpy as np
@@ -120,8 +120,9 @@ def simhashes(hashes: np.ndarray, lengths: np.ndarray, starts: np.ndarray) -> np
     return out
 
 
-def _line_rows():
-    """Per text, its judged lines as parallel arrays: number, key, characters, SimHash, marks and buckets."""
+def _line_rows(compared: bool = True):
+    """Per text, its judged lines as parallel arrays: number and key; and characters, SimHash, marks and
+    buckets if they are to be ``compared``."""
     powers = _Powers()
 
     def compute(texts):
@@ -148,8 +149,11 @@ def _line_rows():
         if len(starts):
             places = np.arange(len(hashes)) - np.repeat(starts, n)
             keys = mixed(np.add.reduceat(hashes * powers(int(n.max()))[0][places], starts) + n.astype(np.uint64))
-            sims, (buckets, marks) = simhashes(hashes, lengths, starts), bucket_keys(hashes, lengths, starts)
+            if compared:
+                sims, (buckets, marks) = simhashes(hashes, lengths, starts), bucket_keys(hashes, lengths, starts)
         found = [pa.ListArray.from_arrays(ends, values) for values in (pa.array(numbers, pa.int32()), pa.array(keys.view(np.int64)))]
+        if not compared:
+            return found
         buckets = pa.ListArray.from_arrays(pa.array(np.arange(len(keys) + 1) * len(BUCKET_WORDS), pa.int32()), pa.array(buckets.view(np.int64).ravel()))
         return found + [pa.ListArray.from_arrays(ends, values) for values in (
             pa.array(sizes, pa.int32()), *(pa.array(x.view(np.int64)) for x in (sims, *marks)), buckets)]
@@ -437,7 +441,9 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
         alone = distinct.select("key", "first", "n").join(small(groups), "key", "left").withColumn("g", F.coalesce("component", "key"))
         first = saved(alone.groupBy("g").agg(F.min("first").alias("keeper"), F.sum("n").alias("n")).filter("n > 1").drop("n"), "keepers")
         repeated = saved(alone.join(small(first), "g").select("key", "keeper"), "repeated")
-        gone = saved(lines.select("doc_id", "row", "number", "key").join(small(repeated), "key").filter(place != F.col("keeper"))
+        places = with_columns(texts, "number array<int>, key array<long>", partial(_line_rows, compared=False), drop=("text",)) \
+            .select("doc_id", "row", F.explode(F.arrays_zip("number", "key")).alias("l")).select("doc_id", "row", "l.*")
+        gone = saved(places.join(small(repeated), "key").filter(place != F.col("keeper"))
                      .groupBy("doc_id", "row").agg(F.collect_set("number").alias("__gone")).toDF("__id", "__row", "__gone"), "removed", lasting=True)
     found = docs.join(small(gone), (F.col("doc_id") == F.col("__id")) & (row == F.col("__row")), "left").drop("__id", "__row")
     return with_columns(found, "text string, n_removed int", _without, inputs=("text", "__gone"), drop=("__gone",))
